@@ -89,14 +89,21 @@ def amount_due(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
                     amount_due_expr(p, duration_days("down_payment_period"), policy).alias("amount_due"))
 
 
-AMOUNT_DUE_SQL = f"""
-SELECT id AS billing_id,
-  CAST(CASE WHEN price_unlock - price_upfront >= 0
-            THEN (price_unlock - price_upfront) + ((price_unlock - price_upfront) * {days_sql('down_payment_period')} + 3649) // 7300
-            ELSE (price_unlock - price_upfront) - ((price_upfront - price_unlock) * {days_sql('down_payment_period')} + 3649) // 7300 END
-       AS BIGINT) AS amount_due
-FROM billings
-"""
+def amount_due_sql(b: str) -> str:
+    """DuckDB expression for the amount due of billing alias ``b`` (exact integers)."""
+    p = f"({b}.price_unlock - {b}.price_upfront)"
+    d = days_sql(f"{b}.down_payment_period")
+    return (f"(CASE WHEN {p} >= 0 THEN {p} + ({p} * {d} + 3649) // 7300 "
+            f"ELSE {p} - ((-{p}) * {d} + 3649) // 7300 END)")
+
+
+def first_installment_sql(a: str, b: str) -> str:
+    """DuckDB expression for the first installment of account ``a`` and billing ``b``."""
+    return (f"CAST(round_even(CAST({amount_due_sql(b)} AS DECIMAL(38,10)) / "
+            f"NULLIF({days_sql(a + '.nominal_term')} // 30, 0), 0) AS BIGINT)")
+
+
+AMOUNT_DUE_SQL = f"SELECT b.id AS billing_id, CAST({amount_due_sql('b')} AS BIGINT) AS amount_due FROM billings b"
 
 
 def installment_count(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -135,20 +142,12 @@ def first_installment_amount(book: LoanBook, policy: Policy = DEFAULT_POLICY) ->
         "account_id", F.col("first_installment").alias("first_installment_amount"))
 
 
-def _first_installment_sql() -> str:
-    due = AMOUNT_DUE_SQL.strip().replace("SELECT id AS billing_id,", "SELECT id AS b_id,")
-    return f"""
-WITH d AS ({due})
-SELECT a.id AS account_id,
-  CAST(round_even(CAST(d.amount_due AS DECIMAL(38,10)) / NULLIF({days_sql('a.nominal_term')} // 30, 0), 0) AS BIGINT)
-    AS first_installment_amount
-FROM accounts a JOIN d ON a.billing_id = d.b_id
+FIRST_INSTALLMENT_AMOUNT_SQL = f"""
+SELECT a.id AS account_id, {first_installment_sql('a', 'b')} AS first_installment_amount
+FROM accounts a JOIN billings b ON a.billing_id = b.id
 """
 
 
-FIRST_INSTALLMENT_AMOUNT_SQL = _first_installment_sql()
-
-
 def first_payment_date(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``billing_id, down_payment_date, first_payment_date`` (sale date + 30 days)."""
     b = book.billings
