@@ -76,6 +76,14 @@ def timeliness_share(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFra
     return counts.select("status", "payments", (F.col("payments") / total).alias("share"))
 
 
+TIMELINESS_SHARE_SQL = f"""
+WITH t AS ({PAYMENT_TIMELINESS_SQL})
+SELECT first_payment_status AS status, CAST(count(*) AS BIGINT) AS payments,
+       count(*) / (SELECT count(*) FROM t) AS share
+FROM t GROUP BY 1
+"""
+
+
 def upfront_matched_collection_rate(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``year, month, collection_rate`` as the original collection-rate query computes
     it.
@@ -228,37 +236,47 @@ def overall_collection_rate(book: LoanBook, as_of: dt.date | None = None,
                             F.nullif(F.col("due_to_date"), F.lit(0)).cast("double")))
 
 
-def first_payment_on_time(book: LoanBook, as_of: dt.date | None = None,
-                          policy: Policy = DEFAULT_POLICY, loan_cols: tuple[str, ...] = ()) -> DataFrame:
-    """``account_id, due_date, fpot`` per loan.
-
-    due_date = registration date + down-payment days. The first candidate is the
-    earliest clean non-down payment of the account by (date, payment id), found with a
-    ``min`` over a struct so the pooled account is combined map-side. fpot is true
-    when it arrived by the due date and ``amount × T >= price_unlock`` (it covers a
-    day); false with no candidate; null when due date, term or price is unknown,
-    T = 0, or the due date is after ``as_of``."""
-    as_of = as_of or policy.as_of
+def first_candidates(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``c_account_id, first``: per account, the earliest clean non-down payment by
+    (date, payment id) as a struct ``(d, pid, amt)``. A ``min`` over a struct is
+    combined map-side, so the pooled account never forms one large group."""
     pr = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
-    first = (
+    return (
         pr.where(~F.coalesce(F.col("is_down_payment"), F.lit(False)) & F.col("account_id").isNotNull())
         .groupBy(F.col("account_id").alias("c_account_id"))
         .agg(F.min(F.struct(F.to_date("effective_when").alias("d"), F.col("payment_id").alias("pid"),
                             F.col("base_amount").alias("amt"))).alias("first"))
     )
-    lo = loan_terms_base(book, "registration_date", *loan_cols)
-    due = F.date_add(F.to_date("registration_date"), F.col("dp_days"))
-    lo = lo.withColumn("due_date", due)
-    j = lo.join(first, lo["account_id"] == first["c_account_id"], "left")
+
+
+def fpot_expr(as_of: dt.date) -> F.Column:
+    """FPOT of a loan row holding ``due_date, term_days, price_unlock`` and the
+    account's ``first`` candidate struct (null when there is none)."""
     t, price = F.col("term_days"), F.col("price_unlock")
-    fpot = (
+    return (
         F.when(F.col("due_date").isNull() | t.isNull() | price.isNull() | (t == 0)
                | (F.col("due_date") > lit_date(as_of)), F.lit(None).cast("boolean"))
         .when(F.col("first").isNull(), F.lit(False))
         .otherwise((F.col("first.d") <= F.col("due_date"))
                    & (F.col("first.amt").cast(T.DecimalType(38, 0)) * t >= price))
     )
-    return j.select("account_id", "due_date", fpot.alias("fpot"), *loan_cols)
+
+
+def first_payment_on_time(book: LoanBook, as_of: dt.date | None = None,
+                          policy: Policy = DEFAULT_POLICY, loan_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``account_id, due_date, fpot`` per loan.
+
+    due_date = registration date + down-payment days. fpot is true when the
+    account's first clean non-down payment arrived by the due date and
+    ``amount × T >= price_unlock`` (it covers a day); false with no candidate; null
+    when due date, term or price is unknown, T = 0, or the due date is after
+    ``as_of``."""
+    as_of = as_of or policy.as_of
+    first = first_candidates(book, policy)
+    lo = loan_terms_base(book, "registration_date", *loan_cols)
+    lo = lo.withColumn("due_date", F.date_add(F.to_date("registration_date"), F.col("dp_days")))
+    j = lo.join(first, lo["account_id"] == first["c_account_id"], "left")
+    return j.select("account_id", "due_date", fpot_expr(as_of).alias("fpot"), *loan_cols)
 
 
 FIRST_PAYMENT_ON_TIME_SQL = f"""

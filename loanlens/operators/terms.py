@@ -70,15 +70,16 @@ def down_payment_interest(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> Da
                     F.round(i, 1).cast(T.DecimalType(38, 1)).alias("interest_on_downpayment"))
 
 
-# Whole-number form of the same rule for P >= 0: 10 × round(I, 1) = (P·d + 364) div 730.
-DOWN_PAYMENT_INTEREST_SQL = f"""
-SELECT id AS billing_id,
-  CAST(CASE WHEN price_unlock - price_upfront >= 0
-            THEN ((price_unlock - price_upfront) * {days_sql('down_payment_period')} + 364) // 730
-            ELSE -((price_upfront - price_unlock) * {days_sql('down_payment_period')} + 364) // 730 END
-       AS DECIMAL(38,0)) / 10 AS interest_on_downpayment
-FROM billings
-"""
+def interest_sql(b: str) -> str:
+    """DuckDB expression for the rounded interest of billing alias ``b``, from the
+    whole-number form of the rule: 10 × round(I, 1) = (P·d + 364) div 730 for P >= 0."""
+    p = f"({b}.price_unlock - {b}.price_upfront)"
+    d = days_sql(f"{b}.down_payment_period")
+    return (f"(CAST(CASE WHEN {p} >= 0 THEN ({p} * {d} + 364) // 730 "
+            f"ELSE -(((-{p}) * {d} + 364) // 730) END AS DECIMAL(38,0)) / 10)")
+
+
+DOWN_PAYMENT_INTEREST_SQL = f"SELECT b.id AS billing_id, {interest_sql('b')} AS interest_on_downpayment FROM billings b"
 
 
 def amount_due(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -201,6 +202,21 @@ def installment_schedule(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> Dat
     )
 
 
+INSTALLMENT_SCHEDULE_SQL = f"""
+WITH l AS (
+  SELECT a.id AS account_id, a.registration_date, {days_sql('b.down_payment_period')} AS d,
+         {days_sql('a.nominal_term')} // 30 AS n, {first_installment_sql('a', 'b')} AS fi,
+         {amount_due_sql('b')} AS due
+  FROM accounts a JOIN billings b ON a.billing_id = b.id),
+f AS (SELECT * FROM l WHERE n > 0 AND registration_date IS NOT NULL AND fi IS NOT NULL),
+x AS (SELECT *, unnest(generate_series(1, n)) AS i FROM f)
+SELECT account_id, CAST(i AS INTEGER) AS installment,
+       CAST(CAST(registration_date AS DATE) + CAST(d + 30 * (i - 1) AS INTEGER) AS DATE) AS due_date,
+       CAST(CASE WHEN i < n THEN fi ELSE due - (n - 1) * fi END AS BIGINT) AS amount
+FROM x
+"""
+
+
 def loan_terms_table_frame(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per loan with its derived terms (the columns of the stored terms table)."""
     lt = loan_terms(book, "registration_date", policy=policy)

@@ -7,10 +7,16 @@ Jobs that store tables write under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.book import LoanBook
-from loanlens.operators import audit, cashflow, portfolio, terms
+from loanlens.operators import audit, cashflow, kpis, lifecycle, portfolio, terms
+from loanlens.plans import dedup, reports
+from loanlens.session import output_path
+from loanlens.sources import delimited, store
 
 
 def book(spark: SparkSession, folder: str) -> LoanBook:
@@ -184,3 +190,111 @@ def loan_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 def installment_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return terms.installment_schedule(book(spark, folder))
+
+
+# --- jobs that store tables ----------------------------------------------------------------
+# Stored output goes to <shared folder>/loanlens/<job>/<input tag>: one stable place per
+# input book, so a rerun replaces its previous output and books never mix.
+
+def out_dir(spark: SparkSession, job: str, folder: str) -> str:
+    tag = os.path.basename(os.path.normpath(folder)) + "-" + hashlib.sha1(
+        os.path.abspath(folder).encode()).hexdigest()[:8]
+    return output_path(spark, job, tag)
+
+
+def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.clean_payments_table(book(spark, folder), out_dir(spark, "clean_payments", folder))
+
+
+def loan_terms_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loan_terms_table(book(spark, folder), out_dir(spark, "loan_terms", folder))
+
+
+def installment_schedule_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.installment_schedule_table(book(spark, folder), out_dir(spark, "installment_schedule", folder))
+
+
+def cash_flow_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cash_flow_report(book(spark, folder), out_dir(spark, "cash_flow", folder))
+
+
+def monthly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_dashboard(book(spark, folder), out_dir(spark, "monthly_dashboard", folder))
+
+
+def loan_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loan_fact_table(book(spark, folder), out_dir(spark, "loan_facts", folder))
+
+
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.data_quality_audit(book(spark, folder), out_dir(spark, "data_quality", folder))
+
+
+def ingest_loan_book(spark: SparkSession, folder: str) -> DataFrame:
+    return store.ingest_loan_book(book(spark, folder), out_dir(spark, "typed_book", folder))
+
+
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return store.table_roundtrip(book(spark, folder), out_dir(spark, "roundtrip", folder))
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return delimited.csv_ingest(book(spark, folder), out_dir(spark, "text_book", folder))
+
+
+def dedup_loan_book(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.dedup_loan_book(book(spark, folder), out_dir(spark, "keyed_book", folder))
+
+
+# --- KPIs and reports ------------------------------------------------------------------------
+
+def payment_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.payment_timeliness(book(spark, folder))
+
+
+def timeliness_share(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.timeliness_share(book(spark, folder))
+
+
+def upfront_matched_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.upfront_matched_collection_rate(book(spark, folder))
+
+
+def overall_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.overall_collection_rate(book(spark, folder))
+
+
+def first_payment_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.first_payment_on_time(book(spark, folder))
+
+
+def account_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.account_lifecycle(book(spark, folder))
+
+
+def days_to_unlock(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.days_to_unlock(book(spark, folder))
+
+
+def account_balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.account_balance_as_of(book(spark, folder))
+
+
+def vintage_collection_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.vintage_collection_curve(book(spark, folder))
+
+
+def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_trend(book(spark, folder))
+
+
+def merchant_health(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.merchant_health(book(spark, folder))
+
+
+def product_health(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_health(book(spark, folder))
+
+
+def portfolio_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.portfolio_reconciliation(book(spark, folder))
