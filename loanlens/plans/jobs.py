@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.book import LoanBook
-from loanlens.operators import audit, cashflow, kpis, lifecycle, portfolio, terms
+from loanlens.operators import audit, cashflow, graph, kpis, lifecycle, portfolio, sketches, terms
 from loanlens.plans import dedup, reports
 from loanlens.session import output_path
 from loanlens.sources import delimited, store
@@ -298,3 +298,21 @@ def product_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.portfolio_reconciliation(book(spark, folder))
+
+
+# --- distribution summaries and linked accounts -----------------------------------------
+
+def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_active_accounts(book(spark, folder))
+
+
+def payment_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.payment_amount_quantiles(book(spark, folder))
+
+
+def heavy_payer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_payer_accounts(book(spark, folder))
+
+
+def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.linked_account_clusters(book(spark, folder))
