@@ -13,7 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.book import LoanBook
-from loanlens.operators import audit, cashflow, graph, kpis, lifecycle, portfolio, sketches, terms
+from loanlens.operators import (
+    arrears,
+    audit,
+    cashflow,
+    forecast,
+    graph,
+    kpis,
+    lifecycle,
+    portfolio,
+    risk,
+    sketches,
+    terms,
+)
 from loanlens.plans import dedup, reports
 from loanlens.session import output_path
 from loanlens.sources import delimited, store
@@ -316,3 +328,15 @@ def heavy_payer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.linked_account_clusters(book(spark, folder))
+
+
+def first_payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.first_payment_risk_model(book(spark, folder), out_dir(spark, "first_payment_risk", folder))
+
+
+def collections_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.collections_forecast(book(spark, folder))
+
+
+def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return arrears.arrears_roll_rates(book(spark, folder))
