@@ -18,9 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.book import LoanBook, clean_payment_days
+from loanlens.book import LoanBook
 from loanlens.functions.expressions import lit_date
-from loanlens.operators.kpis import _dated_loans, due_cents
+from loanlens.operators.kpis import _dated_loans, _paid_months_to, due_cents
 from loanlens.policy import DEFAULT_POLICY, Policy
 from loanlens.session import cut_lineage
 
@@ -41,8 +41,7 @@ def loan_month_states(book: LoanBook, as_of: dt.date | None = None, policy: Poli
     grid = lo.select("loan_key", "account_id", "reg_date", "price_unlock", "term_days", F.explode(
         F.sequence(F.trunc("reg_date", "month"), asof_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     # Cumulative clean money per account and month, over a (account, month) grid.
-    per_month = clean_payment_days(book, policy).where(F.col("effective_date") <= asof).groupBy(
-        "account_id", F.trunc("effective_date", "month").alias("pay_month")).agg(F.sum("paid").alias("inc"))
+    per_month = _paid_months_to(book, as_of, policy).withColumnRenamed("paid", "inc")
     before = per_month.join(lo.groupBy("account_id").agg(F.min(F.trunc("reg_date", "month")).alias("first")),
                             "account_id")
     acct_grid = grid.select("account_id", "month").distinct()

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.book import LoanBook, clean_payment_days, loan_terms_base, payment_receipts
+from loanlens.book import LoanBook, account_copies, loan_terms_base, payment_receipts
 from loanlens.functions.expressions import (
     base_sql,
     days_sql,
     in_fiscal_years,
     lit_date,
     month_name,
-    month_name_sql,
     month_start,
     valid_amount,
 )
@@ -177,6 +176,19 @@ def _month_end(m: F.Column, as_of: dt.date) -> F.Column:
     return F.least(F.last_day(m), lit_date(as_of))
 
 
+def _paid_months_to(book: LoanBook, as_of: dt.date, policy: Policy) -> DataFrame:
+    """``account_id, pay_month, paid``: clean money per account and month, up to
+    ``as_of``. Only the month of ``as_of`` needs a day-level cut, so the filter is on
+    the receipt date before the monthly sum."""
+    pr = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy)
+                          & (F.to_date("effective_when") <= lit_date(as_of)), policy)
+    per = pr.where(F.col("account_id").isNotNull()).groupBy(
+        "account_id", F.trunc(F.to_date("effective_when"), "month").alias("pay_month")).agg(
+        F.sum("base_amount").alias("paid"))
+    return per.join(account_copies(book), "account_id").select(
+        "account_id", "pay_month", (F.col("paid") * F.col("copies")).alias("paid"))
+
+
 def collection_increments(book: LoanBook, group_cols: tuple[str, ...], as_of: dt.date,
                           policy: Policy = DEFAULT_POLICY, loan_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Month increments of money due and money paid, per ``group_cols`` and month.
@@ -204,9 +216,7 @@ def collection_increments(book: LoanBook, group_cols: tuple[str, ...], as_of: dt
                   ).otherwise(F.lit(0).cast(T.DecimalType(38, 0)))
     due_inc = ex.groupBy(*group_cols, "month").agg(F.sum(cur - prev).alias("due_cents"))
 
-    days = clean_payment_days(book, policy).where(F.col("effective_date") <= asof)
-    per_month = days.groupBy("account_id", F.trunc("effective_date", "month").alias("pay_month")).agg(
-        F.sum("paid").alias("paid"))
+    per_month = _paid_months_to(book, as_of, policy)
     pairs = lo.select(*group_cols, F.col("account_id").alias("l_account_id"), "reg_month").join(
         per_month, F.col("l_account_id") == per_month["account_id"])
     paid_inc = pairs.groupBy(*group_cols, F.greatest("reg_month", "pay_month").alias("month")).agg(

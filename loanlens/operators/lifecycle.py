@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from loanlens.book import LoanBook, clean_payment_days, loan_terms_base
 from loanlens.functions.expressions import days_sql, lit_date
-from loanlens.operators.kpis import CLEAN_PAYMENTS_SQL, _dated_loans, due_cents
+from loanlens.operators.kpis import CLEAN_PAYMENTS_SQL, _dated_loans, _paid_months_to, due_cents
 from loanlens.policy import DEFAULT_POLICY, Policy
 
 
@@ -184,8 +184,7 @@ def vintage_collection_curve(book: LoanBook, as_of: dt.date | None = None,
     cohorts = lo.groupBy("cohort").agg(F.count(F.lit(1)).alias("loans"), F.sum("price_unlock").alias("price_total"))
     grid = cohorts.select("cohort", "loans", "price_total", F.explode(
         F.sequence(F.lit(0), F.months_between(asof_month, "cohort").cast("int"))).alias("months_on_book"))
-    per_month = clean_payment_days(book, policy).where(F.col("effective_date") <= asof).groupBy(
-        "account_id", F.trunc("effective_date", "month").alias("pay_month")).agg(F.sum("paid").alias("paid"))
+    per_month = _paid_months_to(book, as_of, policy)
     pairs = lo.select(F.col("account_id").alias("l_account_id"), "cohort").join(
         per_month, F.col("l_account_id") == per_month["account_id"])
     inc = pairs.groupBy("cohort", F.months_between(F.greatest("cohort", "pay_month"), "cohort").cast("int").alias(

@@ -38,22 +38,21 @@ def build_session(app: str = "loanlens", master: str | None = None,
 
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when the session names none."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if d:
         return d
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a fresh local one only when the
-    session has none (single-machine runs and tests)."""
+    session has none (single-machine runs and tests). The folder is also registered
+    as the reliable checkpoint folder of the SparkContext."""
     d = shared_dir(spark)
     if not d:
         d = tempfile.mkdtemp(prefix="loanlens-")
         spark.conf.set("spark.checkpoint.dir", d)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
 
