@@ -29,7 +29,8 @@ BUCKETS = (*ACTIVE_BUCKETS, "paid_off")
 
 
 def loan_month_states(book: LoanBook, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``loan_key, account_id, month, paid, due, bucket`` for each loan and month end
+    """``loan_key, account_id, month, price_unlock, term_days, paid, due, bucket``
+    for each loan and month end
     from its registration month to the month of ``as_of``."""
     as_of = as_of or policy.as_of
     asof = lit_date(as_of)
@@ -59,7 +60,8 @@ def loan_month_states(book: LoanBook, as_of: dt.date | None = None, policy: Poli
     bucket = (F.when(F.col("paid") >= F.col("price_unlock"), F.lit("paid_off"))
               .when(dpd <= 0, F.lit("current")).when(dpd <= 30, F.lit("1-30"))
               .when(dpd <= 60, F.lit("31-60")).when(dpd <= 90, F.lit("61-90")).otherwise(F.lit("90+")))
-    return states.select("loan_key", "account_id", "month", "paid", due.alias("due"), bucket.alias("bucket"))
+    return states.select("loan_key", "account_id", "month", "price_unlock", "term_days", "paid", due.alias("due"),
+                         bucket.alias("bucket"))
 
 
 def _stationary(counts: dict[tuple[str, str], int], rounds: int = 500) -> dict[str, float]:
@@ -96,3 +98,19 @@ def arrears_roll_rates(book: LoanBook, as_of: dt.date | None = None, policy: Pol
                                    "from_bucket string, long_run_share double")
     return counts.select("from_bucket", "to_bucket", "transitions", rate.alias("roll_rate")).join(
         shares, "from_bucket", "left")
+
+
+def portfolio_at_risk(book: LoanBook, as_of: dt.date | None = None, days: int = 30,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``month, loans, outstanding, at_risk, par``: at each month end, the money still
+    owed on active loans (price less clean money paid, loans not yet paid off), the
+    part owed on loans more than ``days`` days of installments behind, and their ratio
+    (PAR30 by default)."""
+    states = loan_month_states(book, as_of, policy)
+    active = states.where(F.col("bucket") != "paid_off")
+    owed = (F.col("price_unlock") - F.col("paid")).cast("bigint")
+    behind = (F.col("due") - F.col("paid")) * F.col("term_days") / F.col("price_unlock") > days
+    return active.groupBy("month").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum(owed).alias("outstanding"),
+        F.sum(F.when(behind, owed).otherwise(0)).alias("at_risk"),
+    ).withColumn("par", F.try_divide(F.col("at_risk").cast("double"), F.nullif("outstanding", F.lit(0)).cast("double")))

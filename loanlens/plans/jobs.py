@@ -35,6 +35,35 @@ def book(spark: SparkSession, folder: str) -> LoanBook:
     return LoanBook.from_parquet(spark, folder)
 
 
+# plain scans of the seven tables, with their declared schemas
+def scan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).accounts
+
+
+def scan_billings(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).billings
+
+
+def scan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).payments
+
+
+def scan_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).receipts
+
+
+def scan_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).organizations
+
+
+def scan_pricing_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).pricing_groups
+
+
+def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    return book(spark, folder).products
+
+
 # receipt audits
 def negative_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.negative_receipts(book(spark, folder))
@@ -340,3 +369,11 @@ def collections_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     return arrears.arrears_roll_rates(book(spark, folder))
+
+
+def dashboard_change(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dashboard_change(book(spark, folder))
+
+
+def portfolio_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return arrears.portfolio_at_risk(book(spark, folder))

@@ -114,6 +114,30 @@ def monthly_trend(book: LoanBook, as_of: dt.date | None = None, policy: Policy =
                     change("collected").alias("collected_change"), change("ocr").alias("ocr_change"))
 
 
+def dashboard_change(book: LoanBook, start: dt.date = dt.date(2022, 7, 1), end: dt.date = dt.date(2022, 11, 1),
+                     as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row: relative change of disbursed, collected and ocr between the
+    dashboard rows of two given months (by default July to November 2022, the sales
+    fall the original analysis describes); null when a value is missing or the start
+    value is 0."""
+    d = monthly_dashboard_frame(book, as_of, policy)
+    a = d.where(F.col("month") == lit_date(start)).select(
+        *[F.col(c).alias(f"a_{c}") for c in ("disbursed", "collected", "ocr")], F.lit(1).alias("k"))
+    b = d.where(F.col("month") == lit_date(end)).select(
+        *[F.col(c).alias(f"b_{c}") for c in ("disbursed", "collected", "ocr")], F.lit(1).alias("k"))
+    spark = book.accounts.sparkSession
+    base = spark.range(1).select(lit_date(start).alias("start_month"), lit_date(end).alias("end_month"),
+                                 F.lit(1).alias("k"))
+    j = base.join(a, "k", "left").join(b, "k", "left")
+
+    def change(c: str) -> F.Column:
+        x, y = F.col(f"a_{c}").cast("double"), F.col(f"b_{c}").cast("double")
+        return F.when(x != 0, (y - x) / x)
+
+    return j.select("start_month", "end_month", change("disbursed").alias("disbursed_change"),
+                    change("collected").alias("collected_change"), change("ocr").alias("ocr_change"))
+
+
 # --- health per merchant / product ---------------------------------------------------------
 
 def _health(book: LoanBook, key: str, loans_keyed: DataFrame, as_of: dt.date, policy: Policy,
@@ -475,3 +499,14 @@ SELECT lo.account_id, lo.merchant_id, lo.product_id, lo.registration_date, lo.pr
             ELSE f.effective_date <= lo.due_date AND f.base_amount * lo.term_days >= lo.price_unlock END AS fpot
 FROM lo LEFT JOIN tot ON lo.account_id = tot.account_id LEFT JOIN firsts f ON lo.account_id = f.account_id
 """
+
+DASHBOARD_CHANGE_SQL = f"""
+WITH d AS ({MONTHLY_DASHBOARD_SQL}),
+a AS (SELECT * FROM d WHERE month = DATE '2022-07-01'), b AS (SELECT * FROM d WHERE month = DATE '2022-11-01')
+SELECT DATE '2022-07-01' AS start_month, DATE '2022-11-01' AS end_month,
+       (SELECT CASE WHEN a.disbursed <> 0 THEN (CAST(b.disbursed AS DOUBLE) - a.disbursed) / a.disbursed END
+        FROM a, b) AS disbursed_change,
+       (SELECT CASE WHEN a.collected <> 0 THEN (CAST(b.collected AS DOUBLE) - a.collected) / a.collected END
+        FROM a, b) AS collected_change,
+       (SELECT CASE WHEN a.ocr <> 0 THEN (b.ocr - a.ocr) / a.ocr END FROM a, b) AS ocr_change
+"""

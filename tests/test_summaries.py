@@ -82,3 +82,13 @@ def test_risk_model_scores_every_loan(spark):
     assert all(0.0 <= r.risk <= 1.0 for r in scores)
     quality = spark.read.parquet(os.path.join(out, "quality")).collect()[0]
     assert quality.test_loans > 0 and quality.test_auc > 0.55
+
+
+def test_portfolio_at_risk_is_a_share_of_outstanding(spark):
+    book = LoanBook.from_parquet(spark, sf_dir("sf0.01"))
+    rows = arrears.portfolio_at_risk(book).collect()
+    assert rows and all(0 <= r.at_risk <= r.outstanding and 0.0 <= r.par <= 1.0 for r in rows)
+    states = arrears.loan_month_states(book)
+    for r in rows[:3]:
+        active = states.where((states.month == r.month) & (states.bucket != "paid_off"))
+        assert active.count() == r.loans
