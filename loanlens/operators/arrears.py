@@ -17,10 +17,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.book import LoanBook
-from loanlens.functions.expressions import lit_date
-from loanlens.operators.kpis import _dated_loans, _paid_months_to, due_cents
+from loanlens.functions.expressions import days_sql, lit_date
+from loanlens.operators.kpis import CLEAN_PAYMENTS_SQL, _dated_loans, _paid_months_to, due_cents
+from loanlens.operators.lifecycle import arrears_expr, loan_balances, outstanding_expr
 from loanlens.policy import DEFAULT_POLICY, Policy
 from loanlens.session import cut_lineage
 
@@ -114,3 +116,58 @@ def portfolio_at_risk(book: LoanBook, as_of: dt.date | None = None, days: int =
         F.count(F.lit(1)).alias("loans"), F.sum(owed).alias("outstanding"),
         F.sum(F.when(behind, owed).otherwise(0)).alias("at_risk"),
     ).withColumn("par", F.try_divide(F.col("at_risk").cast("double"), F.nullif("outstanding", F.lit(0)).cast("double")))
+
+
+def merchant_arrears(book: LoanBook, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``merchant_id, loans, loans_in_arrears, arrears, outstanding, arrears_share,
+    max_days_past_due`` per merchant at ``as_of``, most money overdue first.
+
+    Each dated, priced, termed loan of a known merchant contributes its arrears (due by
+    the straight-line terms less clean money paid, never below zero) and its
+    outstanding price. Days past due are arrears in days of instalment
+    (arrears × term / price); the share is arrears over outstanding. Loans are reduced
+    to one row each before the per-merchant aggregate, which combines map-side, so a
+    merchant holding a large share of the book is never one large group."""
+    as_of = as_of or policy.as_of
+    merchants = book.organizations.select(F.col("id").alias("organization_id"))
+    lo = loan_balances(book, as_of, policy, "organization_id").join(merchants, "organization_id", "left_semi")
+    arrears = arrears_expr()
+    dpd = F.try_divide(arrears.cast("double") * F.col("term_days"), F.col("price_unlock").cast("double"))
+    per_loan = lo.select("organization_id", arrears.alias("arrears"), outstanding_expr().alias("outstanding"),
+                         dpd.alias("dpd"))
+    g = per_loan.groupBy(F.col("organization_id").alias("merchant_id")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(F.col("arrears") > 0).alias("loans_in_arrears"),
+        F.sum("arrears").cast(T.DecimalType(38, 2)).alias("arrears"),
+        F.sum("outstanding").cast("bigint").alias("outstanding"),
+        F.max("dpd").alias("max_days_past_due"),
+    )
+    share = F.try_divide(F.col("arrears").cast("double"), F.nullif(F.col("outstanding"), F.lit(0)).cast("double"))
+    return g.select("merchant_id", "loans", "loans_in_arrears", "arrears", "outstanding",
+                    share.alias("arrears_share"), "max_days_past_due").orderBy(
+        F.col("arrears").desc_nulls_last(), F.col("merchant_id").asc_nulls_last())
+
+
+MERCHANT_ARREARS_SQL = f"""
+WITH lo AS (
+  SELECT a.id AS account_id, a.organization_id AS merchant_id, CAST(a.registration_date AS DATE) AS r,
+         b.price_unlock AS price, {days_sql('a.nominal_term')} AS t
+  FROM accounts a JOIN billings b ON a.billing_id = b.id
+  WHERE a.registration_date IS NOT NULL AND b.price_unlock IS NOT NULL AND {days_sql('a.nominal_term')} > 0
+    AND CAST(a.registration_date AS DATE) <= DATE '2023-08-31'
+    AND a.organization_id IN (SELECT id FROM organizations)),
+cp AS ({CLEAN_PAYMENTS_SQL}),
+p AS (SELECT account_id, sum(base_amount) AS paid FROM cp
+      WHERE effective_date <= DATE '2023-08-31' GROUP BY account_id),
+b AS (SELECT lo.merchant_id, lo.t, lo.price, CAST(coalesce(p.paid, 0) AS BIGINT) AS paid,
+             CAST(((CAST(lo.price AS HUGEINT) * 100 * least(lo.t, datediff('day', lo.r, DATE '2023-08-31'))) // lo.t)
+                  / 100.0 AS DECIMAL(38,2)) AS due
+      FROM lo LEFT JOIN p ON lo.account_id = p.account_id),
+l AS (SELECT merchant_id, t, price, CAST(greatest(due - paid, 0) AS DECIMAL(38,2)) AS arrears,
+             CAST(greatest(price - paid, 0) AS BIGINT) AS outstanding FROM b)
+SELECT merchant_id, CAST(count(*) AS BIGINT) AS loans, CAST(count_if(arrears > 0) AS BIGINT) AS loans_in_arrears,
+       CAST(sum(arrears) AS DECIMAL(38,2)) AS arrears, CAST(sum(outstanding) AS BIGINT) AS outstanding,
+       CAST(sum(arrears) AS DOUBLE) / NULLIF(CAST(sum(outstanding) AS DOUBLE), 0) AS arrears_share,
+       max(CAST(arrears AS DOUBLE) * t / NULLIF(CAST(price AS DOUBLE), 0)) AS max_days_past_due
+FROM l GROUP BY merchant_id
+"""

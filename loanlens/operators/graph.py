@@ -37,13 +37,17 @@ def link_edges(book: LoanBook) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node of an undirected edge list ``src, dst``
-    (both directions present); label = smallest node of the component."""
+    (both directions present); label = smallest node of the component.
+
+    Rounds repeat until no label changes. Every round either lowers some label or
+    ends the loop, and labels are bounded below, so the loop ends on every input
+    without a round limit that could stop it early with wrong clusters."""
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         nb = edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
         nb_min = nb.groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
         step = labels.join(nb_min, "node", "left").select(

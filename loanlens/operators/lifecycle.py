@@ -117,29 +117,47 @@ FROM r GROUP BY term_days
 """
 
 
-def account_balance_as_of(book: LoanBook, as_of: dt.date | None = None,
-                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``account_id, paid_to_date, due_to_date, arrears, outstanding,
-    days_since_payment`` per dated, priced, termed loan registered by ``as_of``.
-    Due to date is straight-line over the term, in currency units truncated to
-    cents."""
-    as_of = as_of or policy.as_of
+def loan_balances(book: LoanBook, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
+                  *loan_cols: str) -> DataFrame:
+    """``account_id, <loan_cols>, price_unlock, term_days, paid_to_date, due_to_date,
+    last_paid`` per dated, priced, termed loan registered by ``as_of``.
+
+    Clean money is summed per account before it meets the loans, so the join is
+    many-to-one and a pooled account arrives as a single row."""
     asof = lit_date(as_of)
-    lo = _dated_loans(book).where(F.col("reg_date") <= asof)
+    lo = _dated_loans(book, *loan_cols).where(F.col("reg_date") <= asof)
     paid = clean_payment_days(book, policy).where(F.col("effective_date") <= asof).groupBy(
         F.col("account_id").alias("p_account_id")).agg(
         F.sum("paid").alias("paid"), F.max("effective_date").alias("last_paid"))
     j = lo.join(paid, lo["account_id"] == paid["p_account_id"], "left")
-    paid_to_date = F.coalesce(F.col("paid"), F.lit(0).cast("bigint"))
     due = (due_cents(F.col("price_unlock"), F.col("term_days"), F.col("reg_date"), asof)
            / F.lit(100)).cast(T.DecimalType(38, 2))
-    out = j.select("account_id", paid_to_date.alias("paid_to_date"), due.alias("due_to_date"),
-                   "price_unlock", "last_paid")
-    return out.select(
-        "account_id", "paid_to_date", "due_to_date",
-        F.greatest(F.col("due_to_date") - F.col("paid_to_date"), F.lit(0)).cast(T.DecimalType(38, 2)).alias("arrears"),
-        F.greatest(F.col("price_unlock") - F.col("paid_to_date"), F.lit(0)).cast("bigint").alias("outstanding"),
-        F.datediff(asof, F.col("last_paid")).alias("days_since_payment"),
+    return j.select("account_id", *loan_cols, "price_unlock", "term_days",
+                    F.coalesce(F.col("paid"), F.lit(0).cast("bigint")).alias("paid_to_date"),
+                    due.alias("due_to_date"), "last_paid")
+
+
+def arrears_expr() -> F.Column:
+    """Money due by the terms but not yet paid, never below zero."""
+    return F.greatest(F.col("due_to_date") - F.col("paid_to_date"), F.lit(0)).cast(T.DecimalType(38, 2))
+
+
+def outstanding_expr() -> F.Column:
+    """Price not yet paid, never below zero."""
+    return F.greatest(F.col("price_unlock") - F.col("paid_to_date"), F.lit(0)).cast("bigint")
+
+
+def account_balance_as_of(book: LoanBook, as_of: dt.date | None = None,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``account_id, paid_to_date, due_to_date, arrears, outstanding,
+    days_since_payment`` per dated, priced, termed loan registered by ``as_of``.
+    Due to date is straight-line over the term, in currency units truncated to
+    cents."""
+    as_of = as_of or policy.as_of
+    return loan_balances(book, as_of, policy).select(
+        "account_id", "paid_to_date", "due_to_date", arrears_expr().alias("arrears"),
+        outstanding_expr().alias("outstanding"),
+        F.datediff(lit_date(as_of), F.col("last_paid")).alias("days_since_payment"),
     )
 
 

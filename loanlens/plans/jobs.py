@@ -377,3 +377,7 @@ def dashboard_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     return arrears.portfolio_at_risk(book(spark, folder))
+
+
+def merchant_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    return arrears.merchant_arrears(book(spark, folder))

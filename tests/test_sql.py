@@ -9,7 +9,7 @@ import pytest
 import oracle
 from conftest import data_dir, sf_dir
 from loanlens.book import LoanBook
-from loanlens.operators import audit, cashflow, kpis, lifecycle, portfolio, terms
+from loanlens.operators import arrears, audit, cashflow, kpis, lifecycle, portfolio, terms
 from loanlens.plans import reports
 
 
@@ -24,6 +24,7 @@ def _pairs():
         for name in dir(m):
             if name.endswith("_SQL") and hasattr(m, name[:-4].lower()):
                 out[name[:-4].lower()] = (getattr(m, name[:-4].lower()), getattr(m, name))
+    out["merchant_arrears"] = (arrears.merchant_arrears, arrears.MERCHANT_ARREARS_SQL)
     out["installment_schedule"] = (terms.installment_schedule, terms.INSTALLMENT_SCHEDULE_SQL)
     out["timeliness_share"] = (kpis.timeliness_share, kpis.TIMELINESS_SHARE_SQL)
     out["loan_terms_table"] = (terms.loan_terms_table_frame, reports.LOAN_TERMS_TABLE_SQL)

@@ -9,7 +9,8 @@ from collections import Counter
 from conftest import sf_dir
 from golden import book_from, tables
 from loanlens.book import LoanBook
-from loanlens.operators import arrears, forecast, graph, risk, sketches
+from loanlens.policy import DEFAULT_POLICY
+from loanlens.operators import arrears, forecast, graph, lifecycle, risk, sketches
 from loanlens.operators.lifecycle import days_to_unlock
 
 D = dt.datetime
@@ -92,3 +93,17 @@ def test_portfolio_at_risk_is_a_share_of_outstanding(spark):
     for r in rows[:3]:
         active = states.where((states.month == r.month) & (states.bucket != "paid_off"))
         assert active.count() == r.loans
+
+
+def test_merchant_arrears_adds_up_to_the_loan_balances(spark):
+    book = LoanBook.from_parquet(spark, sf_dir("sf0.01"))
+    rows = arrears.merchant_arrears(book).collect()
+    assert rows and all(r.loans_in_arrears <= r.loans and r.arrears >= 0 for r in rows)
+    assert [r.arrears for r in rows] == sorted((r.arrears for r in rows), reverse=True)
+    known = {r.id for r in book.organizations.select("id").collect()}
+    per_loan = lifecycle.loan_balances(book, dt.date(2023, 8, 31), DEFAULT_POLICY, "organization_id").collect()
+    want = {}
+    for r in per_loan:
+        if r.organization_id in known:
+            want[r.organization_id] = want.get(r.organization_id, 0) + max(r.due_to_date - r.paid_to_date, 0)
+    assert {r.merchant_id: r.arrears for r in rows} == want
