@@ -14,7 +14,7 @@ relational join does, and the audit jobs report such repeats separately.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from loanlens.functions.expressions import (
     valid_amount,
 )
 from loanlens.policy import DEFAULT_POLICY, Policy
+from loanlens.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class LoanBook:
     organizations: DataFrame
     pricing_groups: DataFrame
     products: DataFrame
+    # Clean payments summed per account and day, stored once for reports that read
+    # them several times (see ``with_clean_days``), and the policy they were built with.
+    clean_days: DataFrame | None = field(default=None, compare=False, repr=False)
+    clean_days_policy: Policy | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "LoanBook":
@@ -131,24 +136,65 @@ def clean_payments(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
-def clean_payment_days(book: LoanBook, policy: Policy = DEFAULT_POLICY,
-                       non_down_only: bool = False) -> DataFrame:
-    """Clean payments summed per (account_id, effective_date): ``paid, payments``.
-
-    Each receipt is converted and summed per account and day *before* the join with
-    accounts, so a pooled account holding a large share of all payments collapses to
-    one row per day in the map-side partial aggregate instead of one skewed group.
-    The accounts copy count then restores the multiplicity of the row-level join."""
+def _build_clean_account_days(book: LoanBook, policy: Policy) -> DataFrame:
     pr = payment_receipts(
         book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
-    if non_down_only:
-        pr = pr.where(~F.coalesce(F.col("is_down_payment"), F.lit(False)))
-    daily = (
+    non_down = ~F.coalesce(F.col("is_down_payment"), F.lit(False))
+    first = F.struct(F.to_date("effective_when").alias("d"), F.col("payment_id").alias("pid"),
+                     F.col("base_amount").alias("amt"))
+    return (
         pr.where(F.col("account_id").isNotNull())
         .groupBy("account_id", F.to_date("effective_when").alias("effective_date"))
-        .agg(F.sum("base_amount").alias("paid"), F.count(F.lit(1)).alias("payments"))
+        .agg(F.sum("base_amount").alias("paid"), F.count(F.lit(1)).alias("payments"),
+             F.sum(F.when(non_down, F.col("base_amount"))).alias("paid_non_down"),
+             F.count_if(non_down).alias("payments_non_down"),
+             F.min(F.when(non_down, first)).alias("first"))
     )
-    return daily.join(account_copies(book), "account_id").select(
+
+
+def clean_account_days(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Clean payments summed per (account_id, effective_date), one row per account
+    and day with a clean payment, *before* any join with accounts (amounts are not
+    yet multiplied by repeated accounts rows).
+
+    Columns: ``paid, payments`` over all clean payments; ``paid_non_down,
+    payments_non_down`` over those not flagged as down payments; ``first``, the day's
+    earliest non-down payment as a struct ``(d, pid, amt)`` ordered by date, payment
+    id and amount (null when there is none).
+
+    Every per-account view of collections (monthly sums, running totals, first
+    payments) is derived from this one aggregate. The sum is combined map-side, so a
+    pooled account holding a large share of all payments collapses to one row per day
+    inside each task. A book prepared by ``with_clean_days`` returns the stored copy."""
+    if book.clean_days is not None and book.clean_days_policy == policy:
+        return book.clean_days
+    return _build_clean_account_days(book, policy)
+
+
+def with_clean_days(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> LoanBook:
+    """The same book with its clean account-day aggregate stored once in the shared
+    checkpoint folder. Reports that need collections several times (per month, to
+    date, first payments, running totals) then read the stored aggregate instead of
+    scanning and joining payments and receipts, the largest tables, once per use."""
+    if book.clean_days is not None and book.clean_days_policy == policy:
+        return book
+    return replace(book, clean_days=cut_lineage(_build_clean_account_days(book, policy)),
+                   clean_days_policy=policy)
+
+
+def clean_payment_days(book: LoanBook, policy: Policy = DEFAULT_POLICY,
+                       non_down_only: bool = False) -> DataFrame:
+    """Clean payments summed per (account_id, effective_date): ``paid, payments``.
+
+    Built on ``clean_account_days``: receipts are converted and summed per account
+    and day *before* the join with accounts; the accounts copy count then restores
+    the multiplicity of the row-level join."""
+    days = clean_account_days(book, policy)
+    if non_down_only:
+        days = days.where(F.col("payments_non_down") > 0).select(
+            "account_id", "effective_date", F.col("paid_non_down").alias("paid"),
+            F.col("payments_non_down").alias("payments"))
+    return days.join(account_copies(book), "account_id").select(
         "account_id", "effective_date",
         (F.col("paid") * F.col("copies")).alias("paid"),
         (F.col("payments") * F.col("copies")).alias("payments"),

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.book import LoanBook, account_copies, payment_receipts
+from loanlens.book import LoanBook, account_copies, clean_account_days, payment_receipts
 from loanlens.functions.expressions import (
     base_amount,
     base_sql,
-    in_fiscal_years,
     month_name,
     month_name_sql,
     month_start,
@@ -91,12 +90,10 @@ SELECT
 
 def _clean_account_months(book: LoanBook, policy: Policy) -> DataFrame:
     """Clean collections summed per (account_id, month), before the accounts join."""
-    pr = payment_receipts(
-        book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
     return (
-        pr.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", month_start("effective_when").alias("month"))
-        .agg(F.sum("base_amount").alias("collected"), F.count(F.lit(1)).alias("payments"))
+        clean_account_days(book, policy)
+        .groupBy("account_id", F.trunc("effective_date", "month").alias("month"))
+        .agg(F.sum("paid").alias("collected"), F.sum("payments").alias("payments"))
     )
 
 
