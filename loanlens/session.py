@@ -68,7 +68,14 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder so a lost executor does not
-    force a recompute of the whole lineage."""
-    ensure_shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` once as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return the stored table.
+
+    Later stages read the stored rows, with column pruning and filter pushdown,
+    instead of recomputing the lineage, and a lost executor re-reads files rather
+    than re-running the plan. The plan runs exactly once: an eager RDD checkpoint of
+    an uncached DataFrame would run it a second time to write its files."""
+    spark = df.sparkSession
+    path = run_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
