@@ -136,49 +136,66 @@ def clean_payments(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
-def _build_clean_account_days(book: LoanBook, policy: Policy) -> DataFrame:
+AMOUNT_COLUMNS = ("paid", "payments", "paid_non_down", "payments_non_down", "first")
+
+
+def _clean_payment_amounts(book: LoanBook, policy: Policy) -> DataFrame:
     pr = payment_receipts(
         book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
     non_down = ~F.coalesce(F.col("is_down_payment"), F.lit(False))
     first = F.struct(F.to_date("effective_when").alias("d"), F.col("payment_id").alias("pid"),
                      F.col("base_amount").alias("amt"))
-    return (
-        pr.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", F.to_date("effective_when").alias("effective_date"))
-        .agg(F.sum("base_amount").alias("paid"), F.count(F.lit(1)).alias("payments"),
-             F.sum(F.when(non_down, F.col("base_amount"))).alias("paid_non_down"),
-             F.count_if(non_down).alias("payments_non_down"),
-             F.min(F.when(non_down, first)).alias("first"))
-    )
+    return pr.where(F.col("account_id").isNotNull()).select(
+        "account_id", F.to_date("effective_when").alias("effective_date"),
+        F.col("base_amount").alias("paid"), F.lit(1).cast("bigint").alias("payments"),
+        F.when(non_down, F.col("base_amount")).alias("paid_non_down"),
+        non_down.cast("bigint").alias("payments_non_down"),
+        F.when(non_down, first).alias("first"))
 
 
-def clean_account_days(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Clean payments summed per (account_id, effective_date), one row per account
-    and day with a clean payment, *before* any join with accounts (amounts are not
-    yet multiplied by repeated accounts rows).
+def _per_day(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("account_id", "effective_date").agg(
+        F.sum("paid").alias("paid"), F.sum("payments").alias("payments"),
+        F.sum("paid_non_down").alias("paid_non_down"), F.sum("payments_non_down").alias("payments_non_down"),
+        F.min("first").alias("first"))
+
+
+def clean_amounts(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Clean payments keyed by ``account_id, effective_date``, *before* any join with
+    accounts (amounts are not yet multiplied by repeated accounts rows).
 
     Columns: ``paid, payments`` over all clean payments; ``paid_non_down,
-    payments_non_down`` over those not flagged as down payments; ``first``, the day's
+    payments_non_down`` over those not flagged as down payments; ``first``, the
     earliest non-down payment as a struct ``(d, pid, amt)`` ordered by date, payment
     id and amount (null when there is none).
 
-    Every per-account view of collections (monthly sums, running totals, first
-    payments) is derived from this one aggregate. The sum is combined map-side, so a
-    pooled account holding a large share of all payments collapses to one row per day
-    inside each task. A book prepared by ``with_clean_days`` returns the stored copy."""
+    Every column is a sum or a minimum, so a consumer that groups these rows by its
+    own key (account and month, account, ...) gets the same answer whether the rows
+    are single payments or per-day sums. A plain book gives one row per clean
+    payment, and each consumer aggregates once at its own grain; a book prepared by
+    ``with_clean_days`` gives the stored per-day sums instead."""
+    if book.clean_days is not None and book.clean_days_policy == policy:
+        return book.clean_days
+    return _clean_payment_amounts(book, policy)
+
+
+def clean_account_days(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``clean_amounts`` summed to one row per account and day with a clean payment.
+    The sum is combined map-side, so a pooled account holding a large share of all
+    payments collapses to one row per day inside each task."""
     if book.clean_days is not None and book.clean_days_policy == policy:
         return book.clean_days
-    return _build_clean_account_days(book, policy)
+    return _per_day(_clean_payment_amounts(book, policy))
 
 
 def with_clean_days(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> LoanBook:
-    """The same book with its clean account-day aggregate stored once in the shared
+    """The same book with its clean account-day sums stored once in the shared
     checkpoint folder. Reports that need collections several times (per month, to
-    date, first payments, running totals) then read the stored aggregate instead of
+    date, first payments, running totals) then read the stored sums instead of
     scanning and joining payments and receipts, the largest tables, once per use."""
     if book.clean_days is not None and book.clean_days_policy == policy:
         return book
-    return replace(book, clean_days=cut_lineage(_build_clean_account_days(book, policy)),
+    return replace(book, clean_days=cut_lineage(_per_day(_clean_payment_amounts(book, policy))),
                    clean_days_policy=policy)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.book import LoanBook, account_copies, clean_account_days, payment_receipts
+from loanlens.book import LoanBook, account_copies, clean_amounts, payment_receipts
 from loanlens.functions.expressions import (
     base_amount,
     base_sql,
@@ -91,7 +91,7 @@ SELECT
 def _clean_account_months(book: LoanBook, policy: Policy) -> DataFrame:
     """Clean collections summed per (account_id, month), before the accounts join."""
     return (
-        clean_account_days(book, policy)
+        clean_amounts(book, policy)
         .groupBy("account_id", F.trunc("effective_date", "month").alias("month"))
         .agg(F.sum("paid").alias("collected"), F.sum("payments").alias("payments"))
     )

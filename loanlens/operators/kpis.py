@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.book import LoanBook, account_copies, clean_account_days, loan_terms_base, payment_receipts
+from loanlens.book import LoanBook, account_copies, clean_amounts, loan_terms_base, payment_receipts
 from loanlens.functions.expressions import (
     base_sql,
     days_sql,
@@ -178,9 +178,9 @@ def _month_end(m: F.Column, as_of: dt.date) -> F.Column:
 
 def _paid_months_to(book: LoanBook, as_of: dt.date, policy: Policy) -> DataFrame:
     """``account_id, pay_month, paid``: clean money per account and month, up to
-    ``as_of``, from the clean account-day aggregate (so only the month of ``as_of``
-    needs a day-level cut), weighted by repeated accounts rows."""
-    per = clean_account_days(book, policy).where(F.col("effective_date") <= lit_date(as_of)).groupBy(
+    ``as_of`` (the receipt-date cut reaches the scan), weighted by repeated accounts
+    rows."""
+    per = clean_amounts(book, policy).where(F.col("effective_date") <= lit_date(as_of)).groupBy(
         "account_id", F.trunc("effective_date", "month").alias("pay_month")).agg(
         F.sum("paid").alias("paid"))
     return per.join(account_copies(book), "account_id").select(
@@ -246,11 +246,10 @@ def overall_collection_rate(book: LoanBook, as_of: dt.date | None = None,
 
 def first_candidates(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``c_account_id, first``: per account, the earliest clean non-down payment by
-    (date, payment id, amount) as a struct ``(d, pid, amt)``: the minimum of the
-    per-day minima of the clean account-day aggregate. A ``min`` over a struct is
-    combined map-side, so the pooled account never forms one large group."""
+    (date, payment id, amount) as a struct ``(d, pid, amt)``. A ``min`` over a struct
+    is combined map-side, so the pooled account never forms one large group."""
     return (
-        clean_account_days(book, policy).where(F.col("first").isNotNull())
+        clean_amounts(book, policy).where(F.col("first").isNotNull())
         .groupBy(F.col("account_id").alias("c_account_id"))
         .agg(F.min("first").alias("first"))
     )
