@@ -43,6 +43,9 @@ class LoanBook:
     # them several times (see ``with_clean_days``), and the policy they were built with.
     clean_days: DataFrame | None = field(default=None, compare=False, repr=False)
     clean_days_policy: Policy | None = field(default=None, compare=False, repr=False)
+    # accounts joined to billings, stored once for reports that build loans several
+    # times (see ``with_loan_rows``); billing columns carry a ``bill_`` prefix.
+    loan_rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "LoanBook":
@@ -66,19 +69,45 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def _join_loan_rows(book: LoanBook) -> DataFrame:
+    a = book.accounts.select(F.col("id").alias("account_id"),
+                             *[c for c in schemas.ACCOUNTS.names if c != "id"])
+    b = book.billings.select(*[F.col(c).alias("bill_" + c) for c in schemas.BILLINGS.names])
+    return a.join(b, a["billing_id"] == b["bill_id"], "inner").drop("bill_id")
+
+
 def loans(book: LoanBook, *account_cols: str, billing_cols: tuple[str, ...] = ()) -> DataFrame:
     """accounts joined to billings on ``billing_id``; every matching pair is a row.
 
     Returns ``account_id``, ``billing_id`` plus the requested account and billing
     columns (billing columns keep their names; ``created_when`` of billings is
-    exposed as ``billing_created``)."""
+    exposed as ``billing_created``). A book prepared by ``with_loan_rows`` reads the
+    stored join instead of joining again."""
+    def billing_name(c: str) -> str:
+        return "billing_created" if c == "created_when" else c
+
+    if book.loan_rows is not None:
+        return book.loan_rows.select(
+            "account_id", "billing_id", *account_cols,
+            *[F.col("bill_" + c).alias(billing_name(c)) for c in billing_cols])
     a = book.accounts.select(F.col("id").alias("account_id"), "billing_id", *account_cols)
-    bcols = [F.col("id").alias("b_id")]
-    for c in billing_cols:
-        bcols.append(F.col(c).alias("billing_created") if c == "created_when" else F.col(c))
-    b = book.billings.select(*bcols)
-    j = a.join(b, a["billing_id"] == b["b_id"], "inner").drop("b_id")
-    return j
+    b = book.billings.select(F.col("id").alias("b_id"), *[F.col(c).alias(billing_name(c)) for c in billing_cols])
+    return a.join(b, a["billing_id"] == b["b_id"], "inner").drop("b_id")
+
+
+def with_loan_rows(book: LoanBook) -> LoanBook:
+    """The same book with accounts joined to billings stored once in the shared
+    checkpoint folder, so a report that derives loans several times (disbursed
+    terms, amounts due, first due dates) shuffles the two tables once."""
+    if book.loan_rows is not None:
+        return book
+    return replace(book, loan_rows=cut_lineage(_join_loan_rows(book)))
+
+
+def for_reports(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> LoanBook:
+    """The book with both shared inputs of multi-part reports stored once: the loans
+    and the clean per-day collections."""
+    return with_clean_days(with_loan_rows(book), policy)
 
 
 def loan_terms_base(book: LoanBook, *account_cols: str) -> DataFrame:

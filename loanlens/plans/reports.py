@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schemas
-from loanlens.book import LoanBook, with_clean_days
+from loanlens.book import LoanBook, for_reports
 from loanlens.functions.expressions import days_sql, duration_days, in_year, lit_date, month_start
 from loanlens.operators import audit
 from loanlens.operators.cashflow import (
@@ -74,9 +74,9 @@ def monthly_dashboard_frame(book: LoanBook, as_of: dt.date | None = None,
     """``month, disbursed, collected, ocr, fpot_rate`` per month from the first month
     with a sale or a clean receipt through the month of ``as_of``. Every input is a
     month aggregate, so the final joins are over a few dozen rows. Collections, OCR
-    and FPOT all read one stored clean account-day aggregate."""
+    and FPOT all read the loans and clean per-day collections stored once."""
     as_of = as_of or policy.as_of
-    book = with_clean_days(book, policy)
+    book = for_reports(book, policy)
     asof_month = F.trunc(lit_date(as_of), "month")
     dis = disbursements_by_month(book).where(F.col("month").isNotNull())
     col = collections_by_month(book, policy)
@@ -146,7 +146,7 @@ def _health(book: LoanBook, key: str, loans_keyed: DataFrame, as_of: dt.date, po
             key_map: DataFrame | None = None) -> DataFrame:
     """OCR at ``as_of`` and FPOT rate per ``key``. ``key_map`` maps the loan column
     (group_id) to the key (product_id), every match a row."""
-    book = with_clean_days(book, policy)
+    book = for_reports(book, policy)
     src = "group_id" if key_map is not None else key
     due_inc, paid_inc = collection_increments(book, (src,), as_of, policy, loan_cols=(src,))
     due = due_inc.groupBy(src).agg(F.sum("due_cents").alias("due_cents"))
@@ -193,7 +193,7 @@ def loan_fact_frame(book: LoanBook, as_of: dt.date | None = None, policy: Policy
     day and FPOT. Per-account results are aggregated first and joined many-to-one
     to the loan rows, so repeated loan rows stay repeated and never cross-multiply."""
     as_of = as_of or policy.as_of
-    book = with_clean_days(book, policy)
+    book = for_reports(book, policy)
     lt = loan_terms(book, "organization_id", "group_id", "registration_date", policy=policy)
     pg = book.pricing_groups.select(F.col("id").alias("pg_id"), "product_id")
     lt = lt.join(pg, lt["group_id"] == pg["pg_id"], "left").drop("pg_id")
