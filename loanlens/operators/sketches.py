@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.book import LoanBook, account_copies, payment_receipts
 from loanlens.functions.expressions import in_fiscal_years, month_start, valid_amount
 from loanlens.policy import DEFAULT_POLICY, Policy
+from loanlens.session import cut_lineage
 
 
 def _clean_rows(book: LoanBook, policy: Policy) -> DataFrame:
@@ -34,19 +35,55 @@ def approx_active_accounts(book: LoanBook, rsd: float = 0.01, policy: Policy = D
         F.sum("copies").alias("payments"))
 
 
+# Radix select reads a 64-bit value as four 16-bit digits, most significant first.
+DIGIT_BITS = 16
+DIGIT_SHIFTS = (48, 32, 16, 0)
+# Flipping the sign bit orders signed 64-bit values as unsigned bit strings.
+SIGN_BIT = -(2 ** 63)
+
+
 def weighted_quantiles(hist: DataFrame, key: str, value: str, weight: str,
                        fractions: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact lower quantiles of a weighted histogram ``(key, value, weight)``: for
     each ``name: (num, den)``, the smallest value whose cumulative weight reaches
     ``num/den`` of the key's total. Returns ``key, n, *names``; null keys form their
-    own group. The window runs over distinct values of one key, never raw rows."""
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.select(key, value, F.sum(weight).over(w).alias("cum"),
-                      F.sum(weight).over(Window.partitionBy(key)).alias("n"))
-    return cum.groupBy(key).agg(
-        F.max("n").alias("n"),
-        *[F.min(F.when(F.col("cum") * den >= F.col("n") * num, F.col(value))).alias(name)
-          for name, (num, den) in fractions.items()])
+    own group. Values are whole numbers (cast to bigint); weights are positive.
+
+    The answer is found by radix select, one 16-bit digit of the value per pass.
+    Each pass sums the weights per (key, prefix found so far, next digit), keeps the
+    prefixes still sought, and picks the digit where the running weight reaches the
+    rank still needed. A window therefore sees at most 65,536 digit rows of one key
+    and quantile, however many distinct values a large key holds; the histogram is
+    stored once and read once per digit."""
+    h = cut_lineage(hist.select(
+        F.col(key).alias("k"),
+        F.col(value).cast("bigint").bitwiseXOR(F.lit(SIGN_BIT).cast("bigint")).alias("u"),
+        F.col(weight).cast("bigint").alias("w")))
+    totals = h.groupBy("k").agg(F.sum("w").alias("n"))
+    wanted = F.array(*[
+        F.struct(F.lit(name).alias("q"), F.expr(f"(n * {num} + {den - 1}) div {den}").alias("r"))
+        for name, (num, den) in fractions.items()])
+    targets = totals.select("k", F.explode(wanted).alias("t")).select(
+        "k", "t.q", F.lit(0).cast("bigint").alias("p"), "t.r")
+    mask = F.lit((1 << DIGIT_BITS) - 1).cast("bigint")
+    for shift in DIGIT_SHIFTS:
+        prefix = (F.shiftrightunsigned("u", shift + DIGIT_BITS) if shift + DIGIT_BITS < 64
+                  else F.lit(0).cast("bigint"))
+        digits = h.groupBy(F.col("k").alias("gk"), prefix.alias("gp"),
+                           F.shiftrightunsigned("u", shift).bitwiseAND(mask).alias("d")).agg(
+            F.sum("w").alias("dw"))
+        j = targets.join(digits, F.col("k").eqNullSafe(F.col("gk")) & (F.col("p") == F.col("gp")))
+        w = Window.partitionBy("k", "q").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+        cum = j.select("k", "q", "p", "r", "d", "dw", F.sum("dw").over(w).alias("cum"))
+        before = F.col("cum") - F.col("dw")
+        targets = cut_lineage(cum.where((F.col("cum") >= F.col("r")) & (before < F.col("r"))).select(
+            "k", "q", F.shiftleft("p", DIGIT_BITS).bitwiseOR(F.col("d")).alias("p"),
+            (F.col("r") - before).alias("r")))
+    found = targets.select("k", "q", F.col("p").bitwiseXOR(F.lit(SIGN_BIT).cast("bigint")).alias("v"))
+    picked = found.groupBy(F.col("k").alias("pk")).agg(
+        *[F.max(F.when(F.col("q") == name, F.col("v"))).alias(name) for name in fractions])
+    return totals.join(picked, F.col("k").eqNullSafe(F.col("pk")), "left").select(
+        F.col("k").alias(key), "n", *fractions)
 
 
 def payment_amount_quantiles(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -55,7 +92,8 @@ def payment_amount_quantiles(book: LoanBook, policy: Policy = DEFAULT_POLICY) ->
 
     The quantiles are exact: amounts are counted per (account, amount) before the
     join with accounts, then per (merchant, amount); the quantile is read from that
-    histogram. A merchant's group holds one row per distinct amount."""
+    histogram by an exact radix select, so no step holds all distinct amounts of a
+    large merchant in one group."""
     pr = _clean_rows(book, policy).where(
         ~F.coalesce(F.col("is_down_payment"), F.lit(False)) & F.col("account_id").isNotNull())
     per_amount = pr.groupBy("account_id", "base_amount").agg(F.count(F.lit(1)).alias("n"))

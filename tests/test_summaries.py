@@ -8,7 +8,7 @@ from collections import Counter
 
 from conftest import sf_dir
 from golden import book_from, tables
-from loanlens.book import LoanBook
+from loanlens.book import LoanBook, payment_receipts
 from loanlens.policy import DEFAULT_POLICY
 from loanlens.operators import arrears, forecast, graph, lifecycle, risk, sketches
 from loanlens.operators.lifecycle import days_to_unlock
@@ -107,3 +107,47 @@ def test_merchant_arrears_adds_up_to_the_loan_balances(spark):
         if r.organization_id in known:
             want[r.organization_id] = want.get(r.organization_id, 0) + max(r.due_to_date - r.paid_to_date, 0)
     assert {r.merchant_id: r.arrears for r in rows} == want
+
+
+def _brute_quantiles(rows, fractions):
+    by_key = {}
+    for k, v, w in rows:
+        by_key.setdefault(k, []).append((v, w))
+    out = {}
+    for k, vals in by_key.items():
+        vals.sort()
+        n = sum(w for _, w in vals)
+        got = [n]
+        for num, den in fractions.values():
+            cum = 0
+            for v, w in vals:
+                cum += w
+                if cum * den >= n * num:
+                    got.append(v)
+                    break
+        out[k] = tuple(got)
+    return out
+
+
+def test_weighted_quantiles_match_brute_force(spark):
+    fractions = {"median": (1, 2), "p90": (9, 10), "low": (1, 100)}
+    # Small keys, a null key, negative and very large values, equal values, heavy weights.
+    rows = [(1, 5, 1), (1, 7, 1), (1, 7, 3), (1, 900, 1), (2, -3, 2), (2, 2 ** 40, 1), (2, -(2 ** 50), 1),
+            (None, 0, 4), (None, 65536, 1), (None, 65535, 1), (3, 2 ** 62, 7), (3, 1, 1)]
+    rows += [(4, (i * 7919) % 100003, 1 + i % 3) for i in range(3000)]
+    hist = spark.createDataFrame(rows, "k long, v long, w long")
+    got = {r.k: (r.n, r.median, r.p90, r.low)
+           for r in sketches.weighted_quantiles(hist, "k", "v", "w", fractions).collect()}
+    assert got == _brute_quantiles(rows, fractions)
+
+
+def test_payment_amount_quantiles_match_brute_force(spark, book_odd):
+    got = {r.merchant_id: (r.payments, r.median, r.p90)
+           for r in sketches.payment_amount_quantiles(book_odd).collect()}
+    # Every clean non-down payment-receipt match, once per matching accounts row.
+    pr = payment_receipts(book_odd, "amount >= 0 AND year(effective_when) IN (2022, 2023)").where(
+        "NOT coalesce(is_down_payment, false)")
+    acc = book_odd.accounts.select(book_odd.accounts.id.alias("a_id"), "organization_id")
+    matches = pr.join(acc, pr.account_id == acc.a_id).select("organization_id", "base_amount").collect()
+    rows = [(r.organization_id, r.base_amount, 1) for r in matches]
+    assert got == _brute_quantiles(rows, {"median": (1, 2), "p90": (9, 10)})
