@@ -8,13 +8,15 @@ expressed in days of instalment (arrears × term / price) and bucketed as ``curr
 price is covered. Roll rates are the pooled month-to-month transition shares. The
 long-run share is the stationary distribution of the transitions among the arrears
 buckets (leaving ``paid_off`` aside, which absorbs every loan eventually), found by
-power iteration over the at most 25 transition cells.
+an exact solve over the at most 25 transition cells.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,19 +68,42 @@ def loan_month_states(book: LoanBook, as_of: dt.date | None = None, policy: Poli
                          bucket.alias("bucket"))
 
 
-def _stationary(counts: dict[tuple[str, str], int], rounds: int = 500) -> dict[str, float]:
-    rows = {b: sum(counts.get((b, t), 0) for t in ACTIVE_BUCKETS) for b in ACTIVE_BUCKETS}
-    share = {b: 1.0 / len(ACTIVE_BUCKETS) for b in ACTIVE_BUCKETS}
-    for _ in range(rounds):
-        nxt = {b: 0.0 for b in ACTIVE_BUCKETS}
-        for f in ACTIVE_BUCKETS:
-            if rows[f] == 0:
-                nxt[f] += share[f]
-                continue
-            for t in ACTIVE_BUCKETS:
-                nxt[t] += share[f] * counts.get((f, t), 0) / rows[f]
-        share = nxt
-    return share
+def _stationary(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+    """Long-run share of each active bucket for a chain started evenly over them: the
+    limit of the average share over the first k months as k grows, solved exactly.
+
+    A bucket with no recorded move keeps its loans. The answer adds, for each closed
+    class of buckets, its stationary distribution weighted by the chance that a
+    loan ends up in that class; unlike repeated multiplication it also holds for a
+    chain that cycles between buckets."""
+    n = len(ACTIVE_BUCKETS)
+    p = np.zeros((n, n))
+    for i, f in enumerate(ACTIVE_BUCKETS):
+        row = sum(counts.get((f, t), 0) for t in ACTIVE_BUCKETS)
+        if row == 0:
+            p[i, i] = 1.0
+            continue
+        for j, t in enumerate(ACTIVE_BUCKETS):
+            p[i, j] = counts.get((f, t), 0) / row
+    reach = (p > 0) | np.eye(n, dtype=bool)
+    for k in range(n):
+        reach = reach | np.outer(reach[:, k], reach[k, :])
+    recurrent = [i for i in range(n) if all(reach[j, i] for j in range(n) if reach[i, j])]
+    classes = sorted({tuple(j for j in recurrent if reach[i, j]) for i in recurrent})
+    transient = [i for i in range(n) if i not in recurrent]
+    weight = np.array([len(c) / n for c in classes])
+    if transient:
+        q = p[np.ix_(transient, transient)]
+        into = np.array([[p[t, list(c)].sum() for c in classes] for t in transient])
+        absorbed = np.linalg.solve(np.eye(len(transient)) - q, into)
+        weight = weight + absorbed.sum(axis=0) / n
+    share = np.zeros(n)
+    for c, w in zip(classes, weight):
+        pc = p[np.ix_(c, c)]
+        a = np.vstack([pc.T - np.eye(len(c)), np.ones((1, len(c)))])
+        rhs = np.concatenate([np.zeros(len(c)), [1.0]])
+        share[list(c)] += w * np.linalg.lstsq(a, rhs, rcond=None)[0]
+    return {b: float(share[i]) for i, b in enumerate(ACTIVE_BUCKETS)}
 
 
 def arrears_roll_rates(book: LoanBook, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -151,3 +151,14 @@ def test_payment_amount_quantiles_match_brute_force(spark, book_odd):
     matches = pr.join(acc, pr.account_id == acc.a_id).select("organization_id", "base_amount").collect()
     rows = [(r.organization_id, r.base_amount, 1) for r in matches]
     assert got == _brute_quantiles(rows, {"median": (1, 2), "p90": (9, 10)})
+
+
+def test_long_run_share_is_exact_for_a_cycling_chain():
+    # current and 1-30 alternate (a cycle); 31-60 drains into that cycle; 61-90 drains
+    # into 90+, which keeps its loans. Starting evenly, the cycle ends up holding 3/5 of
+    # the loans split evenly, and 90+ holds 2/5.
+    counts = {("current", "1-30"): 3, ("1-30", "current"): 2, ("31-60", "current"): 1,
+              ("61-90", "90+"): 1, ("90+", "90+"): 1}
+    share = arrears._stationary(counts)
+    want = {"current": 0.3, "1-30": 0.3, "31-60": 0.0, "61-90": 0.0, "90+": 0.4}
+    assert all(abs(share[b] - want[b]) < 1e-12 for b in want)
