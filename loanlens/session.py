@@ -8,6 +8,7 @@ session; it is only set here when the session has none, as in local tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,11 +46,14 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a fresh local one only when the
-    session has none (single-machine runs and tests). The folder is also registered
-    as the reliable checkpoint folder of the SparkContext."""
+    """Return the shared checkpoint folder. A single-machine session that has none gets a
+    fresh local one; on a cluster that is an error, as every executor would write to its
+    own disk. The folder is also registered as the reliable checkpoint folder of the
+    SparkContext."""
     d = shared_dir(spark)
     if not d:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="loanlens-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -67,6 +71,17 @@ def run_path(spark: SparkSession, name: str) -> str:
     return output_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stage_path(spark: SparkSession, name: str = "stage") -> str:
+    """A fresh folder for intermediate rows. Spark's driver deletes it when it ends, since
+    DataFrames that were returned to the caller may read it until then."""
+    path = run_path(spark, name)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(hadoop)
+    files.deleteOnExit(hadoop)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` once as a Parquet table in a fresh folder under the shared
     checkpoint folder and return the stored table.
@@ -76,6 +91,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     than re-running the plan. The plan runs exactly once: an eager RDD checkpoint of
     an uncached DataFrame would run it a second time to write its files."""
     spark = df.sparkSession
-    path = run_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = stage_path(spark)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
