@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import byte_bpe, similarity
+from loanlens.llm import byte_bpe, phrase_index, repeated_lines, similarity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of texts that share 80% of their five-word shingles."""
     return similarity.similar_documents(table(spark, folder, "documents"), size=5, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words inside passages of ten words that a benchmark item has too."""
+    found = phrase_index.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), length=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of ten or more characters that an earlier one has."""
+    kept = repeated_lines.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), least=10, documents=2)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
