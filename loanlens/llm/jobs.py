@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import byte_bpe, phrase_index, repeated_lines, similarity
+from loanlens.llm import byte_bpe, phrase_index, quality, repeated_lines, similarity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,10 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines of ten or more characters that an earlier one has."""
     kept = repeated_lines.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), least=10, documents=2)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and whether the rules keep it."""
+    return quality.quality(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "character_distance", "word_distance")
