@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import byte_bpe, phrase_index, quality, repeated_lines, similarity
+from loanlens.llm import byte_bpe, class_model, hash_tree, phrase_index, quality, repeated_lines, similarity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance under a class model learnt from nine tenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = class_model.train(docs.where(~held_out))
+    return class_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards, and its shard if there were one more."""
+    docs = table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    placed = docs.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        hash_tree.shard_of(F.col("doc_id"), hash_tree.even_tree(24)).alias("shard"),
+        hash_tree.shard_of(F.col("doc_id"), hash_tree.even_tree(25)).alias("grown_shard"))
+    return hash_tree.with_slots(placed, "shard", "doc_id", "text_crc32").select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
