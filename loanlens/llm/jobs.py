@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import byte_bpe, class_model, hash_tree, phrase_index, quality, repeated_lines, similarity
+from loanlens.llm import byte_bpe, class_model, hash_tree, page_text, phrase_index, quality, repeated_lines, similarity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         hash_tree.shard_of(F.col("doc_id"), hash_tree.even_tree(25)).alias("grown_shard"))
     return hash_tree.with_slots(placed, "shard", "doc_id", "text_crc32").select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return page_text.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, read back from archives that hold them all."""
+    page = lambda column: F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    return warc.round_trip(table(spark, folder, "pages")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

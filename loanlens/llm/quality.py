@@ -34,6 +34,8 @@ MAX_WORD_DISTANCE = 0.3
 LEAST_CHARACTERS = 200
 LEAST_WORDS = 80
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance", "word_distance", "base_failed", "kept")
+
 
 def word_references() -> dict[str, dict[str, float]]:
     """For each language the share of each of its common words."""
@@ -138,4 +140,7 @@ def quality(docs: DataFrame) -> DataFrame:
     measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     strange = ((F.col("n_characters") >= LEAST_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)) | (
         (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))
-    return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop("n_characters")
+    measured = measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
+    # As the row of a generator, the measures are evaluated once: a filter on one of them
+    # isn't moved below it and into the expressions that the measure is made of.
+    return measured.select(*[c for c in docs.columns if c not in MEASURES], F.inline(F.array(F.struct(*MEASURES))))
