@@ -52,6 +52,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_common(counts: DataFrame) -> pa.Table:
+    """``word, n`` for at most ``AT_HAND`` words, most common first. Words of a similar
+    count are all taken or all left, so that the driver receives no more than these rows."""
+    level = F.floor(F.log2("n") * 16)
+    lowest, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > AT_HAND:
+            break
+        lowest = row["level"]
+    return counts.where(level >= F.lit(lowest)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def items_of(words: pa.Array, common: pa.Array) -> np.ndarray:
     """Each word's item: its place among the first ``OWN_ITEMS`` common words, or the group
     of its last three characters."""
@@ -125,7 +138,7 @@ def exchange(pairs: np.ndarray, end: int, classes: int = CLASSES, sweeps: int =
 @dataclass(frozen=True)
 class ClassModel:
     counts: DataFrame  # word, n: every training token
-    common: list[tuple[str, int]]  # the most common of them
+    common: pa.Table  # the most common of them, sorted
     classes: np.ndarray  # of each item
     follow: np.ndarray  # log10 chance of a class after another
     size: np.ndarray  # training tokens in each class
@@ -140,8 +153,8 @@ def train(docs: DataFrame) -> ClassModel:
     counts = cut_lineage(count_tokens(docs))
     tokens, distinct, once, two = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    common = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(AT_HAND).collect()]
-    words = pa.array([x[0] for x in common], pa.large_string())
+    common = most_common(counts)
+    words = common["word"].combine_chunks().cast(pa.large_string())
     pairs = count_pairs(docs, words)
     end = int(items_of(pa.array([END], pa.large_string()), words)[0])
     classes = exchange(pairs, end)
@@ -152,7 +165,7 @@ def train(docs: DataFrame) -> ClassModel:
     follow = np.log10((table + size / size.sum()) / (table.sum(axis=1, keepdims=True) + 1))
     # Each known word gives up a part of a count to the words that are still unknown.
     discount = min(0.9, max(0.1, once / (once + 2 * two) if once else 0.1))
-    shared = docs.sparkSession.sparkContext.broadcast((classes, [x[0] for x in common[:OWN_ITEMS]]))
+    shared = docs.sparkSession.sparkContext.broadcast((classes, words.slice(0, OWN_ITEMS).to_pylist()))
 
     def types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,9 +185,8 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     A null or empty text is its end alone. Rows with the same doc_id are scored as one;
     rows without one are left out."""
-    words, numbers = zip(*model.common) if model.common else ((), ())
     shared = docs.sparkSession.sparkContext.broadcast((
-        pa.array(words, pa.large_string()), np.array(numbers, dtype=np.int64), model.classes, model.follow, model.size, model.discount))
+        model.common["word"].combine_chunks().cast(pa.large_string()), model.common["n"].to_numpy(), model.classes, model.follow, model.size, model.discount))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, held, classes, follow, size, discount = shared.value
