@@ -104,39 +104,9 @@ def with_loan_rows(book: LoanBook) -> LoanBook:
     return replace(book, loan_rows=cut_lineage(_join_loan_rows(book)))
 
 
-# Storing the shared inputs of a report costs one write and one read back of each;
-# below this many bytes of payment and receipt files, recomputing them is cheaper.
-SHARED_INPUT_MIN_BYTES = 1 << 30
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` scans (0 for data not read from files), taken
-    from Spark's file listing without reading the file contents."""
-    files = df.inputFiles()
-    if not files:
-        return 0
-    total = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
-    return int(total or 0)
-
-
-def worth_storing(book: LoanBook, min_bytes: int = SHARED_INPUT_MIN_BYTES) -> bool:
-    """Whether the payment and receipt files are large enough that a report should
-    store its shared inputs once rather than recompute them for each use."""
-    if min_bytes <= 0:
-        return True
-    return input_bytes(book.payments) + input_bytes(book.receipts) >= min_bytes
-
-
-def for_reports(book: LoanBook, policy: Policy = DEFAULT_POLICY,
-                min_bytes: int = SHARED_INPUT_MIN_BYTES) -> LoanBook:
-    """The book with both shared inputs of multi-part reports stored once, the loans
-    and the clean per-day collections, when the payment and receipt files hold at
-    least ``min_bytes``. A smaller book is returned as it is, and each use recomputes
-    its inputs."""
-    if book.loan_rows is not None and book.clean_days is not None and book.clean_days_policy == policy:
-        return book
-    if not worth_storing(book, min_bytes):
-        return book
+def for_reports(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> LoanBook:
+    """The book with both shared inputs of multi-part reports stored once: the loans and
+    the clean per-day collections. A book that has them is returned as it is."""
     return with_clean_days(with_loan_rows(book), policy)
 
 

@@ -55,7 +55,8 @@ def year_range(when: Column | str, years: tuple[int, ...]) -> Column:
     when = _col(when)
     conds = None
     for lo, hi in _year_spans(years):
-        c = (when >= F.lit(dt.datetime(lo, 1, 1))) & (when < F.lit(dt.datetime(hi + 1, 1, 1)))
+        start, end = (F.lit(f"{year}-01-01").cast("timestamp_ntz") for year in (lo, hi + 1))
+        c = (when >= start) & (when < end)
         conds = c if conds is None else (conds | c)
     return conds if conds is not None else F.lit(False)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.book import LoanBook, clean_payment_days, loan_terms_base, with_clean_days, worth_storing
+from loanlens.book import LoanBook, clean_payment_days, loan_terms_base, with_clean_days
 from loanlens.functions.expressions import days_sql, lit_date
 from loanlens.operators.kpis import CLEAN_PAYMENTS_SQL, _dated_loans, _paid_months_to, due_cents
 from loanlens.policy import DEFAULT_POLICY, Policy
@@ -42,9 +42,8 @@ def unlock_dates(book: LoanBook, loan_prices: DataFrame, policy: Policy = DEFAUL
 
 def _with_paid_and_unlock(book: LoanBook, lo: DataFrame, policy: Policy) -> DataFrame:
     """Attach lifetime_paid (0 if none) and unlocked_on to loan rows ``lo``. Both read
-    the clean per-day collections, which a large book stores once for the two uses."""
-    if worth_storing(book):
-        book = with_clean_days(book, policy)
+    the clean per-day collections, stored once for the two uses."""
+    book = with_clean_days(book, policy)
     totals = account_paid_totals(book, policy).withColumnRenamed("account_id", "t_account_id")
     unlock = unlock_dates(book, lo, policy).withColumnRenamed("account_id", "u_account_id").withColumnRenamed(
         "price_unlock", "u_price")

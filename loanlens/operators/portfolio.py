@@ -22,12 +22,13 @@ def _dim_copies(dim: DataFrame, key: str) -> DataFrame:
 
 def account_loans(book: LoanBook) -> DataFrame:
     """``merchant_id, account_id, account_loan``: each loan with its merchant and
-    total price (price_unlock), ordered by merchant."""
+    total price (price_unlock), ordered by merchant and account, so that a merchant with
+    many loans is sorted in more than one task."""
     o = book.organizations.select(F.col("id").alias("merchant_id"))
     lo = loans(book, "organization_id", billing_cols=("price_unlock",))
     j = lo.join(o, lo["organization_id"] == o["merchant_id"])
     return j.select("merchant_id", "account_id", F.col("price_unlock").alias("account_loan")).orderBy(
-        F.col("merchant_id").asc_nulls_last())
+        F.col("merchant_id").asc_nulls_last(), "account_id")
 
 
 ACCOUNT_LOANS_SQL = """
@@ -142,7 +143,7 @@ def price_profile(book: LoanBook) -> DataFrame:
     return lo.agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("price_unlock").alias("mean_price"),
-        (F.count_if(F.col("price_unlock") > mean) / F.count(F.lit(1))).alias("share_above"),
+        F.try_divide(F.count_if(F.col("price_unlock") > mean), F.count(F.lit(1))).alias("share_above"),
     )
 
 

@@ -26,13 +26,13 @@ def approx_active_accounts(book: LoanBook, rsd: float = 0.01, policy: Policy = D
     clean payments, estimated with HyperLogLog++ at relative standard deviation
     ``rsd`` (0.01 keeps estimates far inside 5%), and the exact clean row count.
 
-    Each task keeps one small sketch per month, so account ids are never shuffled
-    for the distinct count; the join with the accounts copy count keeps only linked
-    accounts and restores the row multiplicity of the clean-payments table."""
-    rows = _clean_rows(book, policy).join(account_copies(book), "account_id")
-    return rows.groupBy(month_start("effective_when").alias("month")).agg(
+    Payments are counted per account and month before the join with the accounts copy
+    count, so an account with very many payments is a few rows there. The join keeps only
+    linked accounts and restores the row multiplicity of the clean-payments table."""
+    months = _clean_rows(book, policy).groupBy("account_id", month_start("effective_when").alias("month")).agg(F.count("*").alias("n"))
+    return months.join(account_copies(book), "account_id").groupBy("month").agg(
         F.approx_count_distinct("account_id", rsd).cast("double").alias("active_accounts"),
-        F.sum("copies").alias("payments"))
+        F.sum(F.col("n") * F.col("copies")).alias("payments"))
 
 
 # Radix select reads a 64-bit value as four 16-bit digits, most significant first.

@@ -25,9 +25,10 @@ def principal(price_unlock: Column, price_upfront: Column) -> Column:
 
 
 def interest_exact(p: Column, d: Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """Unrounded interest ``P × d × daily rate`` as an exact decimal(38,20)."""
+    """Unrounded interest ``P × d × daily rate`` as an exact decimal(38,20). A product
+    ``P × d`` of more than 17 digits is an error rather than a missing interest."""
     rate = F.lit(policy.daily_interest).cast(T.DecimalType(20, 20))
-    return (p.cast(T.DecimalType(20, 0)) * d.cast(T.DecimalType(10, 0))).try_cast(_D17) * rate
+    return (p.cast(T.DecimalType(20, 0)) * d.cast(T.DecimalType(10, 0))).cast(_D17) * rate
 
 
 def amount_due_expr(p: Column, d: Column, policy: Policy = DEFAULT_POLICY) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.book import LoanBook
-from loanlens.session import cut_lineage
+from loanlens.session import cut_lineage, table_exists
 
 
 def split_versions(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -35,19 +35,11 @@ def split_versions(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return keyed, quarantined, counts
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_by_id(spark: SparkSession, new: DataFrame, path: str) -> DataFrame:
     """Insert rows of ``new`` whose id the keyed table at ``path`` does not hold. The
     merged result is checkpointed before the table is replaced, so the write never
     reads the files it overwrites."""
-    if _exists(spark, path):
+    if table_exists(spark, path):
         current = spark.read.schema(new.schema).parquet(path)
         merged = current.unionByName(new.join(current.select("id"), "id", "left_anti"))
         merged = cut_lineage(merged)
@@ -67,14 +59,14 @@ def dedup_loan_book(book: LoanBook, out: str) -> DataFrame:
         df = book.table(name)
         keyed, quarantined, counts = split_versions(df)
         keyed = keyed.select(*df.columns)
-        stored = merge_by_id(spark, keyed, os.path.join(out, "keyed", name))
+        merge_by_id(spark, keyed, os.path.join(out, "keyed", name))
         qpath = os.path.join(out, "quarantine", name)
         quarantined.select(F.lit(name).alias("table_name"), *df.columns).write.mode("overwrite").parquet(qpath)
         frames.append(spark.range(1).select(
             F.lit(name).alias("table_name"),
             df.agg(F.count(F.lit(1))).scalar().alias("rows_in"),
-            stored.agg(F.count(F.lit(1))).scalar().alias("ids_kept"),
+            counts.agg(F.count_if(F.col("versions") == 1)).scalar().alias("ids_kept"),
             counts.agg(F.count_if(F.col("versions") > 1)).scalar().alias("ids_conflicting"),
-            spark.read.parquet(qpath).agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
+            spark.read.schema(df.schema).parquet(qpath).agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
         ))
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -63,7 +63,7 @@ def _store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Data
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
@@ -222,7 +222,7 @@ def clean_payments_table(book: LoanBook, out: str, policy: Policy = DEFAULT_POLI
     cp = clean_payments(book, policy).withColumn("receipt_month", F.date_format("effective_date", "yyyy-MM"))
     cols = ["payment_id", "account_id", "receipt_id", "effective_date", "base_amount", "is_down_payment"]
     cp.write.mode("overwrite").partitionBy("receipt_month").parquet(out)
-    return book.accounts.sparkSession.read.parquet(out).select(*cols)
+    return book.accounts.sparkSession.read.schema(cp.schema).parquet(out).select(*cols)
 
 
 def cash_flow_report(book: LoanBook, out: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

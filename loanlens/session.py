@@ -82,6 +82,13 @@ def stage_path(spark: SparkSession, name: str = "stage") -> str:
     return path
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``. A store that can't be reached is an error, not
+    a missing table."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` once as a Parquet table in a fresh folder under the shared
     checkpoint folder and return the stored table.

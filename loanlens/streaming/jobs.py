@@ -21,17 +21,20 @@ from loanlens.book import LoanBook, account_copies, payment_receipts
 from loanlens.functions.expressions import base_amount, in_fiscal_years, month_name, month_start, valid_amount
 from loanlens.operators.kpis import payment_timeliness
 from loanlens.policy import DEFAULT_POLICY, Policy
-from loanlens.session import cut_lineage
+from loanlens.session import cut_lineage, table_exists
 from loanlens.sources.store import clean_blanks
 
 SOURCE_ORDER = ("_file_time", "_file", "_row")
 
 
-def read_landing(spark: SparkSession, table: str, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream a landing folder of Parquet files of ``table`` with its declared schema.
+def read_landing(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landing folder of Parquet files of ``table`` with its declared schema. All
+    waiting files make one batch unless ``max_files_per_trigger`` limits them.
     Adds the arrival order ``_file_time, _file, _row`` from the file metadata."""
-    s = (spark.readStream.schema(schemas.SCHEMAS[table])
-         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    reader = spark.readStream.schema(schemas.SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    s = reader.parquet(source)
     return s.select("*", F.col("_metadata.file_modification_time").alias("_file_time"),
                     F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
@@ -50,7 +53,7 @@ def _stream_book(book: LoanBook, payments: DataFrame) -> LoanBook:
 
 
 def stream_receipts_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed receipts into a typed table partitioned by receipt month; blank
     text becomes null, every row is kept. Returns the stored table."""
     s = read_landing(spark, "receipts", source, max_files_per_trigger)
@@ -62,7 +65,7 @@ def stream_receipts_ingest(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def stream_distinct_payments(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Store each distinct payments row once (all seven columns equal, nulls equal).
     The seen rows live in the state store, hash-partitioned on the whole row."""
     s = read_landing(spark, "payments", source, max_files_per_trigger).select(*schemas.PAYMENTS.names)
@@ -85,7 +88,7 @@ def _overwrite_each_batch(path: str):
 
 
 def stream_monthly_collections(spark: SparkSession, source: str, book: LoanBook, out: str, checkpoint: str,
-                               max_files_per_trigger: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                               max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep monthly collections current while payments stream in. The running sums
     per month live in the state store (complete mode), so a payment for an old month
     still lands in its month; the stored table is replaced after every batch."""
@@ -100,7 +103,7 @@ def stream_monthly_collections(spark: SparkSession, source: str, book: LoanBook,
 
 
 def daily_collections_stream(spark: SparkSession, source: str, book: LoanBook, out: str, checkpoint: str,
-                             max_files_per_trigger: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                             max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Running daily clean collections by receipt date (``day, collected,
     payments``); late arrivals update their own day."""
     s = read_landing(spark, "payments", source, max_files_per_trigger).select(*schemas.PAYMENTS.names)
@@ -112,7 +115,7 @@ def daily_collections_stream(spark: SparkSession, source: str, book: LoanBook, o
 
 
 def stream_payment_timeliness(spark: SparkSession, source: str, book: LoanBook, out: str, checkpoint: str,
-                              max_files_per_trigger: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                              max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Label streamed payments On time or Late exactly as the batch timeliness job
     does and append the labelled rows to a stored table."""
     s = read_landing(spark, "payments", source, max_files_per_trigger).select(*schemas.PAYMENTS.names)
@@ -134,10 +137,9 @@ DAY_OUTPUT = T.StructType([
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The snapshot written by the last batch before ``batch_id`` (one small table
     per batch, so replaying a batch reads the same snapshot again)."""
-    try:
-        snaps = spark.read.parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return None
+    snaps = spark.read.parquet(path)
     last = snaps.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
     if last is None:
         return None
@@ -190,14 +192,14 @@ def _close_days_batch(out: str, allowance: dt.timedelta):
 
 
 def late_receipts_watermark(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            allowance: dt.timedelta = dt.timedelta(days=3), max_files_per_trigger: int = 1,
+                            allowance: dt.timedelta = dt.timedelta(days=3), max_files_per_trigger: int | None = None,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily receipt collections that close ``allowance`` after the day ends.
 
     Receipts (valid amount, fiscal-year date, base currency) stream in arrival
     order. The watermark is the latest receipt time seen so far minus the allowance;
     a day closes once the watermark passes its end and is then published once as a
-    ``closed`` row. Receipts for an already closed day become ``late`` rows (and are
+    ``closed`` row; days that have not closed yet are ``open`` rows. Receipts for an already closed day become ``late`` rows (and are
     kept row by row in ``late_receipts``) instead of silently changing a published
     total. Each micro-batch is reduced to one row per day before it meets the
     per-day state, which is a table of at most one row per calendar day; every
@@ -208,7 +210,9 @@ def late_receipts_watermark(spark: SparkSession, source: str, out: str, checkpoi
         "id", F.col("effective_when").alias("event_time"), F.to_date("effective_when").alias("day"),
         base_amount("amount", "currency", "effective_when", policy).alias("base_amount"))
     _run(r.writeStream.foreachBatch(_close_days_batch(out, allowance)), checkpoint)
-    return spark.read.parquet(os.path.join(out, "days")).select(*DAY_OUTPUT.names)
+    state = _latest_before(spark, os.path.join(out, "_day_state"), 2**62)
+    days = spark.read.parquet(os.path.join(out, "days")).select(*DAY_OUTPUT.names)
+    return days.union(state.where("NOT closed").select("day", F.lit("open"), "collected", "payments"))
 
 
 # --- account upserts ----------------------------------------------------------------------
@@ -228,19 +232,18 @@ def _upsert_batch(path: str, buckets: int):
         touched = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
+        merged = newest
+        if table_exists(spark, path):
             current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
             kept = current.join(newest.select("id"), "id", "left_anti")
             merged = cut_lineage(kept.select(*newest.columns).unionByName(newest))
-        except Exception:
-            merged = newest
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
     return apply
 
 
 def account_upsert_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int = 1, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+                          max_files_per_trigger: int | None = None, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Apply a stream of account rows to a current-accounts table, one row per id,
     the newest version winning. Newest means latest in arrival order (file time, file,
     row). The table is bucketed by a hash of the id; each batch rewrites only the

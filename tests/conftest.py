@@ -4,17 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from folders import data_dir, sf_dir
 from loanlens.book import LoanBook
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="loanlens-test-")

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from conftest import sf_dir
+from folders import sf_dir
 from loanlens.book import LoanBook
 from loanlens.operators import audit, cashflow, kpis, lifecycle, portfolio, sketches, terms
 from loanlens.plans import reports

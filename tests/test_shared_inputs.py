@@ -23,7 +23,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def prepared(book_odd):
-    return for_reports(book_odd, min_bytes=0)
+    return for_reports(book_odd)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -35,8 +35,5 @@ def test_stored_inputs_change_no_row(book_odd, prepared, name):
 
 def test_prepared_book_reads_stored_tables(prepared):
     assert prepared.loan_rows is not None and prepared.clean_days is not None
-    assert for_reports(prepared) is prepared
-
-
-def test_small_book_is_recomputed_not_stored(book_odd):
-    assert for_reports(book_odd, min_bytes=1 << 40) is book_odd
+    again = for_reports(prepared)
+    assert again.loan_rows is prepared.loan_rows and again.clean_days is prepared.clean_days

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 import oracle
-from conftest import data_dir, sf_dir
+from folders import data_dir, sf_dir
 from loanlens.book import LoanBook
 from loanlens.operators import arrears, audit, cashflow, kpis, lifecycle, portfolio, terms
 from loanlens.plans import reports

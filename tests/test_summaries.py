@@ -6,7 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
-from conftest import sf_dir
+from folders import sf_dir
 from golden import book_from, tables
 from loanlens.book import LoanBook, payment_receipts
 from loanlens.policy import DEFAULT_POLICY
