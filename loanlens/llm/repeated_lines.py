@@ -171,12 +171,14 @@ def without_repeated_lines(docs: DataFrame, least: int = 10, documents: int = 2)
     where every repetition stays. The other lines are joined again, unchanged.
 
     All columns of ``docs`` are returned, with the new ``text`` and with ``n_lines``, how
-    many lines the text had, and ``n_dropped``, how many of them went. A null text is one
+    many lines the text had, and ``n_dropped``, how many of them went; columns with these
+    two names are replaced. A null text is one
     empty line. Rows without doc_id stay as they are and don't count as documents."""
     dropped = repeated_lines(docs, least, documents).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_lines", i)), "\n")
     joined = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left")
     return joined.select(
-        *[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns],
+        *[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c]
+          for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_dropped"))
