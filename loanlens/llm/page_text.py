@@ -1,8 +1,7 @@
 """The main text of web pages, found through the template that pages of a host share.
 
 The pages of one host come from one template. Structural tokens (a container element with
-its class, id and ancestors) that occur equally often on each of the host's pages belong
-to one equivalence class, and the classes nest like the elements. What the template leaves
+its class, id and ancestors) that occur on the same of the host's pages belong to one equivalence class, and the classes nest like the elements. What the template leaves
 open are slots. The host's main slot is the one element whose text counts, and each page's
 text is what stands in it, without the menus, notices, adverts, forms and comments inside.
 """
@@ -76,22 +75,19 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
 def structural_tokens(pages: DataFrame) -> DataFrame:
     """``host, path, vector, pages, characters`` for every container path of a host.
 
-    ``vector`` stands for the path's occurrence vector: the sum, over the host's pages, of
-    a hash of the page and of how often the path occurs on it. Equal vectors have equal
-    sums, and sums are formed task by task, whatever share of all pages a host has."""
+    ``vector`` stands for the path's occurrence vector: the sum, over the host's pages that
+    have the path, of a hash of the page. Equal vectors have equal sums, and sums are
+    formed task by task, whatever share of all pages a host has."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
             for page_id, host, page in zip(*(batch[x].to_pylist() for x in ("page_id", "host", "html"))):
-                own: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+                own: dict[str, int] = defaultdict(int)
                 for path, text, _ in blocks(page or ""):
                     if not path.endswith("!"):
-                        own[path][0] += 1
-                        own[path][1] += len(text.strip())
-                for path, (times, characters) in own.items():
+                        own[path] += len(text.strip())
+                for path, characters in own.items():
                     total = sums[host, path]
-                    # The top level of a page is on every page once, so blocks of text, whose
-                    # number is the page's own, don't count as occurrences.
                     total[0] = (total[0] + xxhash.xxh3_64_intdigest(f"{page_id}")) % 2**63
                     total[1] += 1
                     total[2] += characters
