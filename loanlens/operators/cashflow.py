@@ -9,6 +9,8 @@ multiplicity of the row-level join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from loanlens.book import LoanBook, account_copies, clean_amounts, payment_recei
 from loanlens.functions.expressions import (
     base_amount,
     base_sql,
+    lit_date,
     month_name,
     month_name_sql,
     month_start,
@@ -177,6 +180,16 @@ FROM dis LEFT JOIN col ON dis.disbursed_year = col.collection_year
 """
 
 
+def cash_flow_between(book: LoanBook, first_month: dt.date, last_month: dt.date,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``month, disbursed, collected`` for every calendar month from first to last; null in
+    months without."""
+    bounds = [F.trunc(lit_date(day), "month") for day in (first_month, last_month)]
+    months = book.accounts.sparkSession.range(1).select(F.explode(F.sequence(*bounds, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(disbursements_by_month(book), "month", "left").join(
+        collections_by_month(book, policy), "month", "left").orderBy("month")
+
+
 def merchant_monthly_collections(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``merchant_id, month, collected, payments``: clean collections per merchant
     (the joined account row's organization_id) and receipt month."""

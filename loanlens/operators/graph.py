@@ -7,8 +7,10 @@ by k accounts gives k - 1 edges instead of k² pairs, even for a key held by a l
 share of all rows (the minimum is a map-side combined aggregate).
 
 Connected components are then found by min-label propagation with pointer jumping:
-each round takes the smallest label among a node's neighbours, then replaces every
-label by its label's label, which halves path lengths. Labels only decrease and stay
+each round gives the smallest label among a node's neighbours to the node and to the node
+that is its label, then replaces every label by its label's label. Passing labels on to the
+labels themselves joins whole clusters at once, so a long chain needs few rounds. Labels
+only decrease and stay
 inside the component, so the fixed point labels each component by its smallest
 account id. Each round is checkpointed to the shared checkpoint folder, so a lost
 executor recomputes one round, not the whole iteration.
@@ -25,7 +27,10 @@ from loanlens.session import cut_lineage
 
 def _star_edges(df: DataFrame, key: str, node: str) -> DataFrame:
     pairs = df.where(F.col(key).isNotNull() & F.col(node).isNotNull()).select(key, node)
-    centre = pairs.groupBy(key).agg(F.min(node).alias("centre"))
+    # Most keys belong to one account and link nothing. The others are stored, since a join of
+    # stored tables can be split where one key holds very many rows.
+    ends = pairs.groupBy(key).agg(F.min(node).alias("centre"), F.max(node).alias("last"))
+    centre = cut_lineage(ends.where("centre < last").drop("last"))
     return pairs.join(centre, key).where(F.col(node) != F.col("centre")).select(
         F.col(node).alias("src"), F.col("centre").alias("dst"))
 
@@ -50,8 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         nb = edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
         nb_min = nb.groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        step = labels.join(nb_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        offers = labels.join(nb_min, "node").select(F.explode(F.array(
+            F.struct("node", F.least("label", "nl").alias("label")),
+            F.struct(F.col("label").alias("node"), F.least("label", "nl").alias("label")))).alias("o"))
+        step = offers.groupBy("o.node").agg(F.min("o.label").alias("label"))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
             .alias("label"))

@@ -94,13 +94,12 @@ def upfront_matched_collection_rate(book: LoanBook, policy: Policy = DEFAULT_POL
     prices plus a scalar null check, so neither side is broadcast blindly. Dues sum
     each loan's first installment by sale month; dues are right-joined to
     collections, so a due month without collections gives an all-null row."""
-    r_all = book.receipts.select(F.col("id").alias("r_id"), "amount").where(F.col("amount").isNotNull())
-    linked = book.payments.select("receipt_id").join(r_all, F.col("receipt_id") == F.col("r_id"))
+    priced = book.receipts.select(F.col("id").alias("x_id"), "amount").where(F.col("amount").isNotNull())
     upfronts = book.billings.where(F.col("price_upfront").isNotNull()).select("price_upfront").distinct()
     any_null_upfront = book.billings.agg(F.count_if(F.col("price_upfront").isNull()) > 0).scalar()
     excluded = (
-        linked.join(upfronts, F.col("amount") == F.col("price_upfront"), "left_anti")
-        .where(~any_null_upfront).select(F.col("r_id").alias("x_id")).distinct()
+        priced.join(upfronts, F.col("amount") == F.col("price_upfront"), "left_anti")
+        .where(~any_null_upfront).select("x_id")
     )
     pr = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
     kept = pr.join(excluded, pr["receipt_id"] == excluded["x_id"], "left_anti")
@@ -228,7 +227,7 @@ def overall_collection_rate(book: LoanBook, as_of: dt.date | None = None,
     ``as_of``) from the earliest registration month of a dated, priced, termed loan."""
     as_of = as_of or policy.as_of
     due_inc, paid_inc = collection_increments(book, (), as_of, policy)
-    first = _dated_loans(book).agg(F.min(F.trunc("reg_date", "month")).alias("first"))
+    first = due_inc.agg(F.min("month").alias("first"))
     asof_month = F.trunc(lit_date(as_of), "month")
     months = first.where(F.col("first") <= asof_month).select(
         F.explode(F.sequence("first", asof_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))

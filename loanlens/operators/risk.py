@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from loanlens.book import LoanBook, loan_terms_base
 from loanlens.operators.kpis import first_candidates, fpot_expr
 from loanlens.policy import DEFAULT_POLICY, Policy
+from loanlens.session import cut_lineage
 
 NUMERIC = ("price_unlock", "price_upfront", "term_days", "dp_days", "reg_month_of_year", "upfront_share")
 CATEGORICAL = ("merchant", "product")
@@ -72,7 +73,7 @@ def first_payment_risk_model(book: LoanBook, out: str, as_of: dt.date | None = N
     (``out/model``) and the test-set quality (``out/quality``), and return
     ``account_id, risk`` for every loan."""
     as_of = as_of or policy.as_of
-    feats = risk_features(book, as_of, policy)
+    feats = cut_lineage(risk_features(book, as_of, policy))
     split_ts = F.lit(dt.datetime.combine(split, dt.time()))
     labelled = feats.where(F.col("late").isNotNull())
     train = labelled.where(F.col("registration_date") < split_ts)

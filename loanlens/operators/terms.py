@@ -181,10 +181,11 @@ FROM billings b JOIN accounts a ON a.billing_id = b.id
 """
 
 
-def installment_schedule(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``account_id, installment, due_date, amount``: each loan expanded into its
+def installment_rows(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``account_id, installment, due_date, amount, total``: each loan expanded into its
     30-day installments. All but the last are the first installment; the last takes
-    the remainder so the amounts sum to the amount due.
+    the remainder so the amounts sum to the amount due. ``total`` is the sum of the
+    amounts up to this installment.
 
     The expansion is an ``explode`` of a per-row sequence, generated inside the task
     that holds the loan; it needs no shuffle."""
@@ -195,15 +196,24 @@ def installment_schedule(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> Dat
     ex = lt.select("account_id", "registration_date", "dp_days", n.alias("n"), fi.alias("fi"), "amount_due",
                    F.explode(F.sequence(F.lit(1), n)).alias("installment"))
     start = F.date_add(F.to_date("registration_date"), F.col("dp_days"))
+    last = F.col("installment") == F.col("n")
     return ex.select(
         "account_id", F.col("installment").cast("int").alias("installment"),
         F.date_add(start, (F.col("installment") - 1) * F.lit(policy.installment_days)).alias("due_date"),
-        F.when(F.col("installment") < F.col("n"), F.col("fi"))
-        .otherwise(F.col("amount_due") - (F.col("n") - 1) * F.col("fi")).alias("amount"),
+        F.when(last, F.col("amount_due") - (F.col("n") - 1) * F.col("fi")).otherwise(F.col("fi")).alias("amount"),
+        F.when(last, F.col("amount_due")).otherwise(F.col("installment") * F.col("fi")).alias("total"),
     )
 
 
-INSTALLMENT_SCHEDULE_SQL = f"""
+def installment_schedule(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``account_id, installment, due_date, amount`` of every installment of every loan."""
+    return installment_rows(book, policy).drop("total")
+
+
+def schedule_sql(*more: str) -> str:
+    """DuckDB statement for the installments, with ``more`` columns over the number ``i`` of
+    ``n`` installments of ``fi`` each and the amount ``due``."""
+    return f"""
 WITH l AS (
   SELECT a.id AS account_id, a.registration_date, {days_sql('b.down_payment_period')} AS d,
          {days_sql('a.nominal_term')} // 30 AS n, {first_installment_sql('a', 'b')} AS fi,
@@ -211,13 +221,16 @@ WITH l AS (
   FROM accounts a JOIN billings b ON a.billing_id = b.id),
 f AS (SELECT * FROM l WHERE n > 0 AND registration_date IS NOT NULL AND fi IS NOT NULL),
 x AS (SELECT *, unnest(generate_series(1, n)) AS i FROM f)
-SELECT account_id, CAST(i AS INTEGER) AS installment,
-       CAST(CAST(registration_date AS DATE) + CAST(d + 30 * (i - 1) AS INTEGER) AS DATE) AS due_date,
-       CAST(CASE WHEN i < n THEN fi ELSE due - (n - 1) * fi END AS BIGINT) AS amount
+SELECT {", ".join(("account_id", "CAST(i AS INTEGER) AS installment",
+                   "CAST(CAST(registration_date AS DATE) + CAST(d + 30 * (i - 1) AS INTEGER) AS DATE) AS due_date",
+                   "CAST(CASE WHEN i < n THEN fi ELSE due - (n - 1) * fi END AS BIGINT) AS amount", *more))}
 FROM x
 """
 
 
+INSTALLMENT_SCHEDULE_SQL = schedule_sql()
+
+
 def loan_terms_table_frame(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per loan with its derived terms (the columns of the stored terms table)."""
     lt = loan_terms(book, "registration_date", policy=policy)

@@ -1,5 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the seven loan-book
-tables (``<folder>/<table>.parquet``) and returns the job's DataFrame.
+tables (``<folder>/<table>.parquet``) and returns the job's DataFrame. Parameters of the
+analysis behind a job, such as ``as_of`` or ``k``, pass through by name:
+
+    jobs.monthly_dashboard(spark, folder, as_of=datetime.date(2023, 3, 31))
 
 Jobs that store tables write under the session's shared checkpoint folder
 (``spark.checkpoint.dir``); see :mod:`loanlens.session`.
@@ -9,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,361 +27,138 @@ from loanlens.operators import (
     lifecycle,
     portfolio,
     risk,
+    settlement,
     sketches,
     terms,
 )
-from loanlens.plans import dedup, reports
+from loanlens.plans import consistent, dedup, reports
 from loanlens.session import output_path
 from loanlens.sources import delimited, store
 
 
-def book(spark: SparkSession, folder: str) -> LoanBook:
-    return LoanBook.from_parquet(spark, folder)
-
-
-# plain scans of the seven tables, with their declared schemas
-def scan_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).accounts
-
-
-def scan_billings(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).billings
-
-
-def scan_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).payments
-
-
-def scan_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).receipts
-
-
-def scan_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).organizations
+def out_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """``<shared folder>/loanlens/<job>/<input tag>``: one stable place per input folder, so a
+    rerun replaces its previous output and books never mix."""
+    tag = os.path.basename(os.path.normpath(folder)) + "-" + hashlib.sha1(
+        os.path.abspath(folder).encode()).hexdigest()[:8]
+    return output_path(spark, job, tag)
 
 
-def scan_pricing_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).pricing_groups
+def _job(analysis: Callable[..., DataFrame], stored_as: str | None = None) -> Callable[..., DataFrame]:
+    """The job that runs ``analysis`` on the book in a folder. An analysis that stores tables
+    also gets the output folder for ``stored_as``."""
+    def job(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        out = [out_dir(spark, stored_as, folder)] if stored_as else []
+        return analysis(LoanBook.from_parquet(spark, folder), *out, **parameters)
 
+    job.__doc__ = analysis.__doc__
+    return job
 
-def scan_products(spark: SparkSession, folder: str) -> DataFrame:
-    return book(spark, folder).products
 
+# plain scans of the seven tables, with their declared schemas
+scan_accounts = _job(lambda book: book.accounts)
+scan_billings = _job(lambda book: book.billings)
+scan_payments = _job(lambda book: book.payments)
+scan_receipts = _job(lambda book: book.receipts)
+scan_organizations = _job(lambda book: book.organizations)
+scan_pricing_groups = _job(lambda book: book.pricing_groups)
+scan_products = _job(lambda book: book.products)
 
 # receipt audits
-def negative_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.negative_receipts(book(spark, folder))
-
-
-def receipt_currencies(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.receipt_currencies(book(spark, folder))
-
-
-def registration_years(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.registration_years(book(spark, folder))
-
-
-def fiscal_years(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.fiscal_years(book(spark, folder))
-
-
-def misdated_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.misdated_receipts(book(spark, folder))
-
-
-def misdated_currencies(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.misdated_currencies(book(spark, folder))
-
-
-def misdated_total(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.misdated_total(book(spark, folder))
-
-
-def misdated_count(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.misdated_count(book(spark, folder))
-
+negative_receipts = _job(audit.negative_receipts)
+receipt_currencies = _job(audit.receipt_currencies)
+registration_years = _job(audit.registration_years)
+fiscal_years = _job(audit.fiscal_years)
+misdated_receipts = _job(audit.misdated_receipts)
+misdated_currencies = _job(audit.misdated_currencies)
+misdated_total = _job(audit.misdated_total)
+misdated_count = _job(audit.misdated_count)
 
 # data quality
-def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.duplicate_keys(book(spark, folder))
-
-
-def missing_values(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.missing_values(book(spark, folder))
-
-
-def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.orphan_keys(book(spark, folder))
-
-
-def invalid_values(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.invalid_values(book(spark, folder))
-
-
-def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.conflicting_duplicates(book(spark, folder))
-
-
-def shared_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.shared_receipts(book(spark, folder))
-
-
-def unlinked_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.unlinked_receipts(book(spark, folder))
-
-
-def down_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.down_payment_reconciliation(book(spark, folder))
-
+duplicate_keys = _job(audit.duplicate_keys)
+missing_values = _job(audit.missing_values)
+orphan_keys = _job(audit.orphan_keys)
+invalid_values = _job(audit.invalid_values)
+conflicting_duplicates = _job(audit.conflicting_duplicates)
+shared_receipts = _job(audit.shared_receipts)
+unlinked_receipts = _job(audit.unlinked_receipts)
+down_payment_reconciliation = _job(audit.down_payment_reconciliation)
 
 # merchants and products
-def account_loans(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.account_loans(book(spark, folder))
-
-
-def top_merchants_by_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.top_merchants_by_accounts(book(spark, folder))
-
-
-def merchant_loans(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.merchant_loans(book(spark, folder))
-
-
-def top_merchants_by_loans(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.top_merchants_by_loans(book(spark, folder))
-
-
-def group_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.group_performance(book(spark, folder))
-
-
-def product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.product_performance(book(spark, folder))
-
-
-def price_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.price_profile(book(spark, folder))
-
-
-def merchant_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.merchant_concentration(book(spark, folder))
-
-
-def merchant_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.merchant_monthly_ranking(book(spark, folder))
-
-
-def top_accounts_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.top_accounts_per_merchant(book(spark, folder))
-
+account_loans = _job(portfolio.account_loans)
+top_merchants_by_accounts = _job(portfolio.top_merchants_by_accounts)
+merchant_loans = _job(portfolio.merchant_loans)
+top_merchants_by_loans = _job(portfolio.top_merchants_by_loans)
+group_performance = _job(portfolio.group_performance)
+product_performance = _job(portfolio.product_performance)
+price_profile = _job(portfolio.price_profile)
+merchant_concentration = _job(portfolio.merchant_concentration)
+merchant_monthly_ranking = _job(portfolio.merchant_monthly_ranking)
+top_accounts_per_merchant = _job(portfolio.top_accounts_per_merchant)
 
 # cash flow
-def account_collections(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.account_collections(book(spark, folder))
-
-
-def portfolio_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.portfolio_totals(book(spark, folder))
-
-
-def monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.monthly_collections(book(spark, folder))
-
-
-def monthly_disbursements(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.monthly_disbursements(book(spark, folder))
-
-
-def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.monthly_cash_flow(book(spark, folder))
-
-
-def merchant_monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.merchant_monthly_collections(book(spark, folder))
-
-
-def receipt_currency_months(spark: SparkSession, folder: str) -> DataFrame:
-    return cashflow.receipt_currency_months(book(spark, folder))
-
+account_collections = _job(cashflow.account_collections)
+portfolio_totals = _job(cashflow.portfolio_totals)
+monthly_collections = _job(cashflow.monthly_collections)
+monthly_disbursements = _job(cashflow.monthly_disbursements)
+monthly_cash_flow = _job(cashflow.monthly_cash_flow)
+merchant_monthly_collections = _job(cashflow.merchant_monthly_collections)
+receipt_currency_months = _job(cashflow.receipt_currency_months)
 
 # loan terms
-def principal_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.principal_balance(book(spark, folder))
-
-
-def down_payment_interest(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.down_payment_interest(book(spark, folder))
-
-
-def amount_due(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.amount_due(book(spark, folder))
-
-
-def installment_count(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.installment_count(book(spark, folder))
-
-
-def first_installment_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.first_installment_amount(book(spark, folder))
-
-
-def first_payment_date(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.first_payment_date(book(spark, folder))
-
-
-def loan_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.loan_duration(book(spark, folder))
-
-
-def installment_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.installment_schedule(book(spark, folder))
-
-
-# --- jobs that store tables ----------------------------------------------------------------
-# Stored output goes to <shared folder>/loanlens/<job>/<input tag>: one stable place per
-# input book, so a rerun replaces its previous output and books never mix.
-
-def out_dir(spark: SparkSession, job: str, folder: str) -> str:
-    tag = os.path.basename(os.path.normpath(folder)) + "-" + hashlib.sha1(
-        os.path.abspath(folder).encode()).hexdigest()[:8]
-    return output_path(spark, job, tag)
-
-
-def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.clean_payments_table(book(spark, folder), out_dir(spark, "clean_payments", folder))
-
-
-def loan_terms_table(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.loan_terms_table(book(spark, folder), out_dir(spark, "loan_terms", folder))
-
-
-def installment_schedule_table(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.installment_schedule_table(book(spark, folder), out_dir(spark, "installment_schedule", folder))
-
-
-def cash_flow_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cash_flow_report(book(spark, folder), out_dir(spark, "cash_flow", folder))
-
-
-def monthly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_dashboard(book(spark, folder), out_dir(spark, "monthly_dashboard", folder))
-
-
-def loan_fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.loan_fact_table(book(spark, folder), out_dir(spark, "loan_facts", folder))
-
-
-def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.data_quality_audit(book(spark, folder), out_dir(spark, "data_quality", folder))
-
-
-def ingest_loan_book(spark: SparkSession, folder: str) -> DataFrame:
-    return store.ingest_loan_book(book(spark, folder), out_dir(spark, "typed_book", folder))
-
-
-def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    return store.table_roundtrip(book(spark, folder), out_dir(spark, "roundtrip", folder))
-
-
-def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return delimited.csv_ingest(book(spark, folder), out_dir(spark, "text_book", folder))
-
-
-def dedup_loan_book(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_loan_book(book(spark, folder), out_dir(spark, "keyed_book", folder))
-
-
-# --- KPIs and reports ------------------------------------------------------------------------
-
-def payment_timeliness(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.payment_timeliness(book(spark, folder))
-
-
-def timeliness_share(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.timeliness_share(book(spark, folder))
-
-
-def upfront_matched_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.upfront_matched_collection_rate(book(spark, folder))
-
-
-def overall_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.overall_collection_rate(book(spark, folder))
-
-
-def first_payment_on_time(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.first_payment_on_time(book(spark, folder))
-
-
-def account_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.account_lifecycle(book(spark, folder))
-
-
-def days_to_unlock(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.days_to_unlock(book(spark, folder))
-
-
-def account_balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.account_balance_as_of(book(spark, folder))
-
-
-def vintage_collection_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.vintage_collection_curve(book(spark, folder))
-
-
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend(book(spark, folder))
-
-
-def merchant_health(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.merchant_health(book(spark, folder))
-
-
-def product_health(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_health(book(spark, folder))
-
-
-def portfolio_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.portfolio_reconciliation(book(spark, folder))
-
-
-# --- distribution summaries and linked accounts -----------------------------------------
-
-def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_active_accounts(book(spark, folder))
-
-
-def payment_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.payment_amount_quantiles(book(spark, folder))
-
-
-def heavy_payer_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_payer_accounts(book(spark, folder))
-
-
-def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.linked_account_clusters(book(spark, folder))
-
-
-def first_payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.first_payment_risk_model(book(spark, folder), out_dir(spark, "first_payment_risk", folder))
-
-
-def collections_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.collections_forecast(book(spark, folder))
-
-
-def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return arrears.arrears_roll_rates(book(spark, folder))
-
-
-def dashboard_change(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_change(book(spark, folder))
-
-
-def portfolio_at_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return arrears.portfolio_at_risk(book(spark, folder))
-
-
-def merchant_arrears(spark: SparkSession, folder: str) -> DataFrame:
-    return arrears.merchant_arrears(book(spark, folder))
+principal_balance = _job(terms.principal_balance)
+down_payment_interest = _job(terms.down_payment_interest)
+amount_due = _job(terms.amount_due)
+installment_count = _job(terms.installment_count)
+first_installment_amount = _job(terms.first_installment_amount)
+first_payment_date = _job(terms.first_payment_date)
+loan_duration = _job(terms.loan_duration)
+installment_schedule = _job(terms.installment_schedule)
+
+# jobs that store tables
+clean_payments = _job(reports.clean_payments_table, "clean_payments")
+loan_terms_table = _job(reports.loan_terms_table, "loan_terms")
+installment_schedule_table = _job(reports.installment_schedule_table, "installment_schedule")
+cash_flow_report = _job(reports.cash_flow_report, "cash_flow")
+monthly_dashboard = _job(reports.monthly_dashboard, "monthly_dashboard")
+loan_fact_table = _job(reports.loan_fact_table, "loan_facts")
+data_quality_audit = _job(reports.data_quality_audit, "data_quality")
+ingest_loan_book = _job(store.ingest_loan_book, "typed_book")
+table_roundtrip = _job(store.table_roundtrip, "roundtrip")
+csv_ingest = _job(delimited.csv_ingest, "text_book")
+dedup_loan_book = _job(dedup.dedup_loan_book, "keyed_book")
+consistent_loan_book = _job(consistent.consistent_loan_book, "consistent_book")
+
+# KPIs and reports
+payment_timeliness = _job(kpis.payment_timeliness)
+timeliness_share = _job(kpis.timeliness_share)
+upfront_matched_collection_rate = _job(kpis.upfront_matched_collection_rate)
+overall_collection_rate = _job(kpis.overall_collection_rate)
+first_payment_on_time = _job(kpis.first_payment_on_time)
+account_lifecycle = _job(lifecycle.account_lifecycle)
+days_to_unlock = _job(lifecycle.days_to_unlock)
+account_balance_as_of = _job(lifecycle.account_balance_as_of)
+vintage_collection_curve = _job(lifecycle.vintage_collection_curve)
+installment_settlement = _job(settlement.installment_settlement)
+device_days = _job(settlement.device_days)
+monthly_trend = _job(reports.monthly_trend)
+merchant_health = _job(reports.merchant_health)
+product_health = _job(reports.product_health)
+portfolio_reconciliation = _job(reports.portfolio_reconciliation)
+
+# distribution summaries, linked accounts and models
+approx_active_accounts = _job(sketches.approx_active_accounts)
+payment_amount_quantiles = _job(sketches.payment_amount_quantiles)
+heavy_payer_accounts = _job(sketches.heavy_payer_accounts)
+linked_account_clusters = _job(graph.linked_account_clusters)
+first_payment_risk_model = _job(risk.first_payment_risk_model, "first_payment_risk")
+collections_forecast = _job(forecast.collections_forecast)
+arrears_roll_rates = _job(arrears.arrears_roll_rates)
+dashboard_change = _job(reports.dashboard_change)
+portfolio_at_risk = _job(arrears.portfolio_at_risk)
+merchant_arrears = _job(arrears.merchant_arrears)
+
+
+def text_folder_cash_flow(spark: SparkSession, folder: str, **months) -> DataFrame:
+    """Load ``<folder>/<table>.csv`` into a stored book and report cash flow by month."""
+    return delimited.text_folder_cash_flow(spark, folder, out_dir(spark, "text_folder", folder), **months)

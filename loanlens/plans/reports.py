@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schemas
-from loanlens.book import LoanBook, for_reports
+from loanlens.book import LoanBook, for_reports, loans
 from loanlens.functions.expressions import days_sql, duration_days, in_year, lit_date, month_start
 from loanlens.operators import audit
 from loanlens.operators.cashflow import (
@@ -32,18 +33,16 @@ from loanlens.operators.kpis import (
     FIRST_PAYMENT_ON_TIME_SQL,
     OVERALL_COLLECTION_RATE_SQL,
     clean_payments,
-    collection_increments,
     first_candidates,
     first_payment_on_time,
     fpot_expr,
     overall_collection_rate,
 )
-from loanlens.operators.lifecycle import _with_paid_and_unlock
+from loanlens.operators.lifecycle import _with_paid_and_unlock, loan_balances
 from loanlens.operators.portfolio import (
     GROUP_PERFORMANCE_SQL,
     MERCHANT_LOANS_SQL,
     PRODUCT_PERFORMANCE_SQL,
-    group_performance,
     merchant_loans_unordered,
     product_performance,
 )
@@ -55,6 +54,7 @@ from loanlens.operators.terms import (
     loan_terms_table_frame,
 )
 from loanlens.policy import DEFAULT_POLICY, Policy
+from loanlens.session import cut_lineage
 
 
 def _store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -148,21 +148,19 @@ def _health(book: LoanBook, key: str, loans_keyed: DataFrame, as_of: dt.date, po
     (group_id) to the key (product_id), every match a row."""
     book = for_reports(book, policy)
     src = "group_id" if key_map is not None else key
-    due_inc, paid_inc = collection_increments(book, (src,), as_of, policy, loan_cols=(src,))
-    due = due_inc.groupBy(src).agg(F.sum("due_cents").alias("due_cents"))
-    paid = paid_inc.groupBy(src).agg(F.sum("paid").alias("paid"))
+    owed = loan_balances(book, as_of, policy, src).groupBy(src).agg(
+        F.sum("due_to_date").alias("due"), F.sum("paid_to_date").alias("paid"))
     fp = first_payment_on_time(book, as_of, policy, loan_cols=(src,)).where(F.col("fpot").isNotNull()).groupBy(
         src).agg(F.count_if(F.col("fpot")).alias("fp_true"), F.count(F.lit(1)).alias("fp_n"))
-    parts = due.join(paid, src, "full").join(fp, src, "full")
+    parts = owed.join(fp, src, "full")
     if key_map is not None:
         parts = parts.join(key_map, src).groupBy(key).agg(
-            F.sum("due_cents").alias("due_cents"), F.sum("paid").alias("paid"),
+            F.sum("due").alias("due"), F.sum("paid").alias("paid"),
             F.sum("fp_true").alias("fp_true"), F.sum("fp_n").alias("fp_n"))
     else:
         parts = parts.withColumnRenamed(src, key)
     j = loans_keyed.join(parts, key, "left")
-    ocr = F.try_divide(F.coalesce(F.col("paid"), F.lit(0)).cast("double"),
-                       F.nullif(F.col("due_cents"), F.lit(0)).cast("double") / F.lit(100.0))
+    ocr = F.try_divide(F.col("paid").cast("double"), F.nullif(F.col("due"), F.lit(0)).cast("double"))
     return j.select(key, "loans", "sales", ocr.alias("ocr"),
                     F.try_divide(F.col("fp_true").cast("double"), F.col("fp_n").cast("double")).alias("fpot_rate")
                     ).orderBy(F.col("ocr").desc_nulls_last())
@@ -242,17 +240,18 @@ def installment_schedule_table(book: LoanBook, out: str, policy: Policy = DEFAUL
 
 def portfolio_reconciliation(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``check, left_value, right_value, holds`` for the four cross-report identities.
-    Each side is a scalar aggregate evaluated once."""
-    from loanlens.book import loans
-    from loanlens.operators.cashflow import portfolio_totals
-
+    Each side is a scalar aggregate evaluated once. One side of every check adds up single
+    loans or payments, so a fault in a report's own grouping shows."""
     spark = book.accounts.sparkSession
+    priced = loans(book, "organization_id", "group_id", billing_cols=("price_unlock",))
+    merchants = book.organizations.select(F.col("id").alias("organization_id"))
+    groups = book.pricing_groups.select(F.col("id").alias("group_id"))
     checks = [
         ("disbursed_by_month", monthly_disbursements(book).agg(F.sum("monthly_disbursement")),
-         loans(book, billing_cols=("price_unlock",)).agg(F.sum("price_unlock"))),
+         priced.agg(F.sum("price_unlock"))),
         ("disbursed_by_merchant", merchant_loans_unordered(book).agg(F.sum("merchant_loan")),
-         portfolio_totals(book, policy).select("disbursed_loan")),
-        ("sales_by_product", group_performance(book).agg(F.sum("sales")),
+         priced.join(merchants, "organization_id").agg(F.sum("price_unlock"))),
+        ("sales_by_product", priced.join(groups, "group_id").agg(F.sum("price_unlock")),
          product_performance(book).agg(F.sum("sales"))),
         ("collections_by_month", monthly_collections(book, policy).agg(F.sum("monthly_collection")),
          clean_payments(book, policy).agg(F.sum("base_amount"))),
@@ -279,48 +278,41 @@ AUDIT_CHECKS: tuple[tuple[str, str], ...] = (
 )
 
 
-def _parent_ids(book: LoanBook, table: str, alias: str) -> DataFrame:
-    return book.table(table).where(F.col("id").isNotNull()).select(F.col("id").alias(alias)).distinct()
-
-
-def _orphan_flags(book: LoanBook, child: str, links: list[tuple[str, str]]) -> DataFrame:
-    df = book.table(child)
-    cond = F.lit(False)
-    for i, (key, parent) in enumerate(links):
-        alias = f"p{i}"
-        df = df.join(_parent_ids(book, parent, alias), F.col(key) == F.col(alias), "left")
-        cond = cond | (F.col(key).isNotNull() & F.col(alias).isNull())
-    return df.where(cond).select("id")
+def _orphans(book: LoanBook, child: str, links: list[tuple[str, str]]) -> DataFrame:
+    """Rows of ``child`` with a link to an id that its parent table lacks. The missing ids are
+    found among distinct keys and stored, so that the join with the rows can be split where
+    one key holds very many of them."""
+    rows, orphan = book.table(child), F.lit(False)
+    for key, parent in links:
+        ids = book.table(parent).select(F.col("id").alias(key))
+        missing = cut_lineage(rows.select(key).where(F.col(key).isNotNull()).distinct().join(ids, key, "left_anti"))
+        rows = rows.join(missing.withColumnRenamed(key, f"missing_{key}"), F.col(key) == F.col(f"missing_{key}"), "left")
+        orphan = orphan | F.col(f"missing_{key}").isNotNull()
+    return rows.where(orphan).select(book.table(child).columns)
 
 
 def flagged_rows(book: LoanBook) -> DataFrame:
-    """``check, table_name, id``: one row per flagged unit of each audit check (a
-    distinct id for duplicate_id, a table row for the other checks)."""
-    frames = []
-    for t in schemas.TABLES:
-        frames.append(
-            book.table(t).where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select(F.lit("duplicate_id").alias("check"), F.lit(t).alias("table_name"), "id"))
-        frames.append(book.table(t).where(F.col("id").isNull()).select(
-            F.lit("null_id").alias("check"), F.lit(t).alias("table_name"), "id"))
-    for child, links in (("accounts", [("billing_id", "billings"), ("organization_id", "organizations"),
-                                       ("group_id", "pricing_groups")]),
-                         ("payments", [("receipt_id", "receipts"), ("account_id", "accounts")]),
-                         ("pricing_groups", [("product_id", "products")])):
-        frames.append(_orphan_flags(book, child, links).select(
-            F.lit("orphan_key").alias("check"), F.lit(child).alias("table_name"), "id"))
-    r = book.receipts
-    frames.append(r.where(F.col("amount") < 0).select(F.lit("negative_amount").alias("check"),
-                                                      F.lit("receipts").alias("table_name"), "id"))
-    frames.append(r.where(in_year("effective_when", audit.MISDATED_YEAR)).select(
-        F.lit("misdated").alias("check"), F.lit("receipts").alias("table_name"), "id"))
-    for t, c in (("accounts", "nominal_term"), ("billings", "down_payment_period")):
-        frames.append(book.table(t).where(F.col(c).isNotNull() & duration_days(c).isNull()).select(
-            F.lit("unreadable_duration").alias("check"), F.lit(t).alias("table_name"), "id"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """``check, table_name, id, row``: every row that an audit check flags, whole and as JSON.
+    All rows of a repeated id are flagged."""
+    found: list[tuple[str, str, DataFrame]] = []
+    for name, table in book.tables().items():
+        repeated = cut_lineage(table.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id"))
+        found.append(("duplicate_id", name, table.join(repeated, "id", "left_semi")))
+        found.append(("null_id", name, table.where("id IS NULL")))
+    found += [
+        ("orphan_key", "accounts", _orphans(book, "accounts", [
+            ("billing_id", "billings"), ("organization_id", "organizations"), ("group_id", "pricing_groups")])),
+        ("orphan_key", "payments", _orphans(book, "payments", [("receipt_id", "receipts"), ("account_id", "accounts")])),
+        ("orphan_key", "pricing_groups", _orphans(book, "pricing_groups", [("product_id", "products")])),
+        ("negative_amount", "receipts", book.receipts.where("amount < 0")),
+        ("misdated", "receipts", book.receipts.where(in_year("effective_when", audit.MISDATED_YEAR))),
+    ]
+    for name, text in (("accounts", "nominal_term"), ("billings", "down_payment_period")):
+        found.append(("unreadable_duration", name, book.table(name).where(F.col(text).isNotNull() & duration_days(text).isNull())))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(check).alias("check"), F.lit(name).alias("table_name"), "id",
+                    F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"))
+        for check, name, rows in found])
 
 
 def data_quality_audit(book: LoanBook, out: str) -> DataFrame:
@@ -329,7 +321,10 @@ def data_quality_audit(book: LoanBook, out: str) -> DataFrame:
     read."""
     spark: SparkSession = book.accounts.sparkSession
     flagged = _store(flagged_rows(book), os.path.join(out, "flagged_rows"), partition_by=("check",))
-    counts = flagged.groupBy("check", "table_name").agg(F.count(F.lit(1)).alias("flagged"))
+    # A repeated id counts once, any other row by itself.
+    repeated = F.col("check") == "duplicate_id"
+    counts = flagged.groupBy("check", "table_name", F.when(repeated, F.col("id")).alias("repeated_id")).agg(
+        F.when(repeated, 1).otherwise(F.count("*")).alias("n")).groupBy("check", "table_name").agg(F.sum("n").alias("flagged"))
     spec = spark.createDataFrame(list(AUDIT_CHECKS), "check string, table_name string")
     res = spec.join(counts, ["check", "table_name"], "left").select(
         "check", "table_name", F.coalesce("flagged", F.lit(0).cast("bigint")).alias("flagged"))

@@ -9,6 +9,7 @@ filters into partition pruning.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -38,23 +39,41 @@ def with_partition_columns(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_table(name: str, df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the typed table ``name``."""
-    w = with_partition_columns(name, df).write.mode("overwrite")
-    if name in PARTITION_COLUMNS:
-        w = w.partitionBy(*PARTITION_COLUMNS[name])
-    w.parquet(path)
+    """Overwrite ``path`` with the typed table ``name``. Rows of a month are gathered before
+    they are written, in several tasks if they are many, so no task writes a file for each
+    month."""
+    rows, keys = with_partition_columns(name, df), PARTITION_COLUMNS.get(name, ())
+    if keys:
+        rows = rows.hint("rebalance", *keys)
+    rows.write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
-def read_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, name: str, path: str, first_month: dt.date | None = None,
+                last_month: dt.date | None = None) -> DataFrame:
     """Read a stored typed table back with its declared schema (partition columns
-    dropped)."""
+    dropped). Month bounds apply to tables that are partitioned by month."""
     schema = schemas.SCHEMAS[name]
     if name in PARTITION_COLUMNS:
         full = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS[name]])
-        return spark.read.schema(full).parquet(path).select(*schema.names)
+        rows = spark.read.schema(full).parquet(path)
+        if first_month:
+            rows = rows.where((F.col("receipt_month") >= f"{first_month:%Y-%m}") & (F.col("receipt_month") != "none"))
+        if last_month:
+            rows = rows.where(F.col("receipt_month") <= f"{last_month:%Y-%m}")
+        return rows.select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_book(spark: SparkSession, folder: str, first_month: dt.date | None = None,
+                last_month: dt.date | None = None) -> LoanBook:
+    """The loan book that ``write_table`` stored as ``<folder>/<table>``, for any analysis.
+
+    With ``first_month`` or ``last_month`` the book holds only receipts of those months, and
+    only their folders are read."""
+    tables = {name: read_stored(spark, name, os.path.join(folder, name), first_month, last_month) for name in schemas.TABLES}
+    return LoanBook.from_tables(tables)
+
+
 def _one_row_counts(spark: SparkSession, rows: list[tuple[str, list[tuple[str, F.Column]]]]) -> DataFrame:
     frames = [spark.range(1).select(F.lit(name).alias("table_name"), *[c.alias(a) for a, c in cols])
               for name, cols in rows]
