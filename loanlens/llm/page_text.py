@@ -1,16 +1,18 @@
 """The main text of web pages, found through the template that pages of a host share.
 
-The pages of one host come from one template. Structural tokens (a container element with
-its class, id and ancestors) that occur on the same of the host's pages belong to one equivalence class, and the classes nest like the elements. What the template leaves
-open are slots. The host's main slot is the one element whose text counts, and each page's
-text is what stands in it, without the menus, notices, adverts, forms and comments inside.
+The pages of one host come from one template. A token of it is a container element with its
+ancestors, or a block of text in such an element. Tokens that occur on the same pages, equally
+often on each, belong to one equivalence class. The pages that have a text are among those that
+have its element, so the two are in one class exactly if they are on equally many pages. Such
+text is part of the template. All other text fills the slots that the template leaves open, and
+each page's main text is what stands in them, without menus, notices, adverts and comments.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,17 +26,24 @@ from loanlens.session import cut_lineage
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)(?:>|\Z)", re.S | re.I)
-CONTAINERS = {"body", "main", "article", "section", "div", "nav", "aside", "header", "footer", "form", "table", "dialog", "menu", "figure"}
+CONTAINERS = {"main", "article", "section", "div", "nav", "aside", "header", "footer", "form", "table", "dialog", "menu", "figure"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-OTHER_TAGS = {"nav", "aside", "footer", "form", "dialog", "menu"}
+OTHER_TAGS = {"nav", "aside", "footer", "dialog", "menu"}
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead"
     r"|comments?|replies|disqus|share|social|related|recommended|newsletter|subscribe|signup|login|search|pagination)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
-TOKENS = "host string, path string, vector long, pages long, characters long"
+# An article or main element, without an element inside it whose name says that it is no main text.
+NAMED = re.compile(r".*/(?:article|main)(?:\?[^/]*)?(?:/[^/?]+)*")
+
+LEAST_PAGES = 3  # pages that a text must be on to count as part of the template
+TEXT_SHARE = 0.9  # of the pages with its element, for a text of the template: some pages are damaged
+MAIN_SHARE = 0.1  # of a page's text, for text to be the main text although other elements hold more
+
+TOKENS = "host string, path string, text long, pages long, characters long"
 
 
 def host_of(url: Column) -> Column:
@@ -42,89 +51,124 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page's text in order, as (container path, text, whether a block begins here).
-    A path that ends in ``!`` is inside an element that is no main text."""
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """The page's blocks of text in order, each with the path of its container. In a path,
+    ``!`` marks an element that is no main text, and ``?`` one whose name says so."""
     stack: list[tuple[str, str]] = [("", "")]
-    at, begins = 0, True
+    at, path, parts = 0, "", []
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
-            yield stack[-1][1], page[at:tag.start()], begins
-            begins = False
+            parts.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if not name:
+        if not name or name in INLINE:
             continue
-        begins |= name not in INLINE
+        if parts:
+            yield path, "".join(parts)
+            parts = []
         if name not in CONTAINERS:
             continue
         if not tag[2]:
-            names = " ".join(x.strip("\"'") for x in NAMES.findall(tag[4]))
-            path = stack[-1][1]
-            other = name in OTHER_TAGS or (name == "header" and "article" not in path) or (name != "body" and OTHER_NAMES.search(names))
             if not path.endswith("!"):
-                path = f"{path}/{name}{'.' if names else ''}{re.sub(r'[0-9]+', '0', names)}{'!' if other else ''}"
+                names = " ".join(x.strip("\"'") for x in NAMES.findall(tag[4])) if tag[4] else ""
+                if name in OTHER_TAGS or (name == "header" and "/article" not in path):
+                    path = f"{path}/{name}!"
+                elif name == "form" or OTHER_NAMES.search(names):
+                    path = f"{path}/{name}?{re.sub(r'[0-9]+', '0', names).replace('/', '_').replace('!', '_')}"
+                else:
+                    path = f"{path}/{name}"
             stack.append((name, path))
         elif any(x[0] == name for x in stack):
             while stack.pop()[0] != name:
                 pass
+            path = stack[-1][1]
     if at < len(page):
-        yield stack[-1][1], page[at:], begins
+        parts.append(page[at:])
+    if parts:
+        yield path, "".join(parts)
 
 
-def structural_tokens(pages: DataFrame) -> DataFrame:
-    """``host, path, vector, pages, characters`` for every container path of a host.
+def text_tokens(page: str) -> list[tuple[str, str, int]]:
+    """``(path, text, token)`` for each block that may be main text. The token stands for the
+    path, the text and how often the page has it there."""
+    found = [(path, text) for path, text in blocks(page) if not path.endswith("!") and not text.isspace()]
+    times = Counter((path, text.strip()) for path, text in found)
+    tokens = {key: xxhash.xxh3_64_intdigest(f"{n} {key[0]} {key[1]}") // 2 or 1 for key, n in times.items()}
+    return [(path, text, tokens[path, text.strip()]) for path, text in found]
 
-    ``vector`` stands for the path's occurrence vector: the sum, over the host's pages that
-    have the path, of a hash of the page. Equal vectors have equal sums, and sums are
-    formed task by task, whatever share of all pages a host has."""
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_tokens(pages: DataFrame) -> DataFrame:
+    """``host, path, text, pages, characters`` for every container path of a host (``text``
+    is 0) and every text in it. The empty path is on all of a host's pages."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-            for page_id, host, page in zip(*(batch[x].to_pylist() for x in ("page_id", "host", "html"))):
-                own: dict[str, int] = defaultdict(int)
-                for path, text, _ in blocks(page or ""):
-                    if not path.endswith("!"):
-                        own[path] += len(text.strip())
-                for path, characters in own.items():
-                    total = sums[host, path]
-                    total[0] = (total[0] + xxhash.xxh3_64_intdigest(f"{page_id}")) % 2**63
-                    total[1] += 1
-                    total[2] += characters
+            sums: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0])
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+                own: dict[tuple[str, int], int] = defaultdict(int, {("", 0): 0})
+                for path, text, token in text_tokens(page or ""):
+                    own[path, 0] += len(text.strip())
+                    own[path, token] += len(text.strip())
+                for (path, token), characters in own.items():
+                    total = sums[host, path, token]
+                    total[0] += 1
+                    total[1] += characters
             rows = [(*key, *value) for key, value in sums.items()]
             yield pa.RecordBatch.from_arrays([
                 pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))
-            ], ["host", "path", "vector", "pages", "characters"])
+            ], ["host", "path", "text", "pages", "characters"])
 
-    return pages.select("page_id", host_of(F.col("url")).alias("host"), "html").mapInArrow(tokens, TOKENS).groupBy("host", "path").agg(
-        F.expr("cast(sum(cast(vector as decimal(38,0))) % 9223372036854775807 as long)").alias("vector"),
+    return pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(count, TOKENS).groupBy("host", "path", "text").agg(
         F.sum("pages").alias("pages"), F.sum("characters").alias("characters"))
 
 
-def main_slots(tokens: DataFrame) -> DataFrame:
-    """``host, slots``: each host's main elements, the most used first. The paths of one
-    equivalence class form a nested part of the template, and its outermost article or main
-    element, or else the path that holds most text, is the slot that it leaves open."""
-    semantic = F.regexp_extract("path", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
-    slot = F.when(semantic != "", semantic).otherwise(F.col("path"))
-    classes = tokens.where("characters > 0").groupBy("host", "vector", slot.alias("slot"), (semantic != "").alias("named")).agg(
-        F.max("pages").alias("pages"), F.sum("characters").alias("characters"))
-    best = classes.groupBy("host", "slot", "named").agg(F.max("pages").alias("pages"), F.sum("characters").alias("characters"))
-    ranked = F.sort_array(F.collect_list(F.struct("named", "characters", "pages", "slot")), asc=False)
-    return best.groupBy("host").agg(ranked["slot"].alias("slots"))
-
-
-def text_of(page: str, slots: list[str]) -> str:
-    """The text in the first of ``slots`` that the page has, or that of the whole page."""
-    found = [(path, text, begins) for path, text, begins in blocks(page) if not path.endswith("!")]
-    inside = lambda path, slot: path == slot or path.startswith(slot + "/")
-    slot = next((s for s in slots if any(inside(path, s) and text.strip() for path, text, _ in found)), "")
-    parts = []
-    for path, text, begins in found:
-        if inside(path, slot) or not slot:
-            parts.append(" " if begins else "")
-            parts.append(html.unescape(text) if "&" in text else text)
-    return SPACE.sub(" ", "".join(parts)).strip(" ")
+def templates(tokens: DataFrame) -> DataFrame:
+    """``host, template``: the elements and texts of each host's template."""
+    tokens = cut_lineage(tokens.where((F.col("text") == 0) | (F.col("pages") >= LEAST_PAGES)))
+    elements = tokens.where("text = 0")
+    having = elements.select("host", "path", F.col("pages").alias("having"))
+    texts = tokens.where("text != 0").join(having, ["host", "path"]).where(F.col("pages") >= TEXT_SHARE * F.col("having")).drop("having")
+    return elements.unionByName(texts).groupBy("host").agg(F.collect_list(F.struct("path", "text", "characters")).alias("template"))
+
+
+def doubts(path: str) -> frozenset[str]:
+    """The elements on a path whose names say that they are no main text."""
+    return frozenset(path[:end.end()] for end in re.finditer(r"\?[^/]*", path))
+
+
+def main_slots(lengths: dict[str, int], trusted: frozenset[str] = frozenset(), any_element: bool = False) -> tuple[frozenset[str], bool]:
+    """Which elements hold main text although their names say otherwise, and whether only
+    article and main elements count. ``lengths`` has the characters in each path."""
+    named = {path: n for path, n in lengths.items() if n and NAMED.fullmatch(path)}
+    for group in (named, lengths):
+        plain = sum(n for path, n in group.items() if doubts(path) <= trusted)
+        if plain and plain >= MAIN_SHARE * sum(group.values()):
+            return trusted, group is named
+    return trusted, False
+
+
+def in_slots(path: str, trusted: frozenset[str], named: bool) -> bool:
+    return doubts(path) <= trusted and (not named or NAMED.fullmatch(path) is not None)
+
+
+def opened(template: list[dict]) -> tuple[frozenset[str], frozenset[int]]:
+    """The elements that hold a host's main text although their names say otherwise, and the
+    texts that its template repeats. If those are all the main text there is, as on a host
+    with copies of one page, they are no template."""
+    lengths = {x["path"]: x["characters"] for x in template if not x["text"]}
+    trusted, named = main_slots(lengths, any_element=True)
+    left = sum((-1 if x["text"] else 1) * x["characters"] for x in template if in_slots(x["path"], trusted, named))
+    return trusted, frozenset(x["text"] for x in template if x["text"]) if left > 0 else frozenset()
+
+
+def text_of(page: str, trusted: frozenset[str], repeated: frozenset[int]) -> str:
+    """The text in all open slots, in page order."""
+    found = [(path, text) for path, text, token in text_tokens(page) if token not in repeated]
+    lengths: dict[str, int] = defaultdict(int)
+    for path, text in found:
+        lengths[path] += len(text.strip())
+    slots = main_slots(lengths, trusted)
+    kept = {path for path in lengths if in_slots(path, *slots)}
+    return SPACE.sub(" ", " ".join(html.unescape(text) if "&" in text else text for path, text in found if path in kept)).strip(" ")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -132,13 +176,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined in page order by one space. A null or empty page, or one without main
-    text, has an empty text. Pages whose address is null or has no host share one template.
-    Other columns are ignored."""
-    slots = cut_lineage(main_slots(structural_tokens(pages)))
-    joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(slots, "host", "left")
+    text, has an empty text. Text that a host repeats in the same place of nearly all pages is
+    left out. Pages whose address is null or has no host share one template. Other columns are
+    ignored."""
+    found = cut_lineage(templates(count_tokens(pages)))
+    joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(found, "host", "left")
 
     @F.arrow_udf("string")
-    def extract(html_column: pa.Array, slots_column: pa.Array) -> pa.Array:
-        return pa.array([text_of(page.as_py() or "", slots.as_py() or []) for page, slots in zip(html_column, slots_column)], pa.string())
-
-    return joined.select("page_id", "url", extract("html", "slots").alias("text"))
+    def extract(html_column: pa.Array, host_column: pa.Array, template_column: pa.Array) -> pa.Array:
+        hosts, texts = {}, []
+        for page, host, template in zip(html_column, host_column.to_pylist(), template_column):
+            if host not in hosts:
+                hosts[host] = opened(template.as_py() or [])
+            texts.append(text_of(page.as_py() or "", *hosts[host]))
+        return pa.array(texts, pa.string())
+
+    return joined.select("page_id", "url", extract("html", "host", "template").alias("text"))

@@ -45,6 +45,19 @@ def test_main_text(spark):
     assert found == ["Title One bold & two three Four five", "Short", "", "", "", "Short", "Cut off"]
 
 
+def main_texts(spark, pages):
+    rows = spark.createDataFrame([(i, "http://a.example/x", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.main_text(rows).orderBy("page_id").collect()]
+
+
+def test_main_text_has_all_open_slots_without_the_template(spark):
+    parts = lambda i: f"<div>Site name</div><section class=intro>Why {i}</section><section class=methods>How {i}</section><p>Read more</p>"
+    assert main_texts(spark, map(parts, range(5))) == [f"Why {i} How {i}" for i in range(5)]
+    articles = lambda i: f"<p>Top {i}</p><article id=title-{'x' * i}>One {i}<div>Share this</div></article><article class=second>Two {i}</article>"
+    assert main_texts(spark, map(articles, range(5))) == [f"One {i} Two {i}" for i in range(5)]
+    assert main_texts(spark, ["<article>Copy</article>"] * 5) == ["Copy"] * 5
+
+
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://a.example/{i} ü" if i else None, x) for i, x in enumerate([None, "", "same", "other é" * 3000, "same"])]
     rows = spark.createDataFrame(pages + [(i, "u", f"<p>page {i}</p>" * 40) for i in range(5, 400)], "page_id long, url string, html string")
