@@ -24,7 +24,7 @@ from loanlens.session import cut_lineage
 
 # Comments, elements whose content is no text, tags (also one that the page's end cuts off).
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)(?:>|\Z)", re.S | re.I)
 CONTAINERS = {"main", "article", "section", "div", "nav", "aside", "header", "footer", "form", "table", "dialog", "menu", "figure"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
@@ -137,13 +137,21 @@ def doubts(path: str) -> frozenset[str]:
 
 def main_slots(lengths: dict[str, int], trusted: frozenset[str] = frozenset(), any_element: bool = False) -> tuple[frozenset[str], bool]:
     """Which elements hold main text although their names say otherwise, and whether only
-    article and main elements count. ``lengths`` has the characters in each path."""
+    article and main elements count. ``lengths`` has the characters in each path.
+
+    Names are believed as long as they leave some main text. If not, the element with the
+    fewest such names around it holds the main text: an article or main element, or any
+    other with ``any_element``."""
     named = {path: n for path, n in lengths.items() if n and NAMED.fullmatch(path)}
     for group in (named, lengths):
         plain = sum(n for path, n in group.items() if doubts(path) <= trusted)
         if plain and plain >= MAIN_SHARE * sum(group.values()):
             return trusted, group is named
-    return trusted, False
+    rest = named or (lengths if any_element else {})
+    if not any(rest.values()):
+        return trusted, False
+    best = min((path for path in rest if rest[path]), key=lambda path: (len(doubts(path) - trusted), -rest[path], path))
+    return trusted | doubts(best), bool(named)
 
 
 def in_slots(path: str, trusted: frozenset[str], named: bool) -> bool:

@@ -58,6 +58,14 @@ def test_main_text_has_all_open_slots_without_the_template(spark):
     assert main_texts(spark, ["<article>Copy</article>"] * 5) == ["Copy"] * 5
 
 
+def test_names_and_open_heads_never_hide_the_main_text(spark):
+    inside = "<div class=sidebar>Other {0}</div><div>Long text {0}</div>"
+    page = "<div id=page class=has-sidebar>" + inside + "</div>"
+    assert main_texts(spark, [page.format(i) for i in range(4)]) == [f"Long text {i}" for i in range(4)]
+    post = "<head><title>T</title><body><article class='post category-{1}'>Post {0}</article><section class=comments><article>Nice {0}</article></section>"
+    assert main_texts(spark, [post.format(i, "social" if i == 3 else "news") for i in range(4)]) == [f"Post {i}" for i in range(4)]
+
+
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://a.example/{i} ü" if i else None, x) for i, x in enumerate([None, "", "same", "other é" * 3000, "same"])]
     rows = spark.createDataFrame(pages + [(i, "u", f"<p>page {i}</p>" * 40) for i in range(5, 400)], "page_id long, url string, html string")
