@@ -40,6 +40,7 @@ SPACE = re.compile(r"[ \t\n\r\f\v]+")
 NAMED = re.compile(r".*/(?:article|main)(?:\?[^/]*)?(?:/[^/?]+)*")
 
 LEAST_PAGES = 3  # pages that a text must be on to count as part of the template
+ELEMENT_SHARE = 0.1  # of a host's pages, for an element of the template
 TEXT_SHARE = 0.9  # of the pages with its element, for a text of the template: some pages are damaged
 MAIN_SHARE = 0.1  # of a page's text, for text to be the main text although other elements hold more
 
@@ -122,9 +123,12 @@ def count_tokens(pages: DataFrame) -> DataFrame:
 
 
 def templates(tokens: DataFrame) -> DataFrame:
-    """``host, template``: the elements and texts of each host's template."""
+    """``host, template``: the elements and texts of each host's template. As each is on a
+    fixed share of the pages, a template is no larger than a few pages, whatever the host has."""
     tokens = cut_lineage(tokens.where((F.col("text") == 0) | (F.col("pages") >= LEAST_PAGES)))
     elements = tokens.where("text = 0")
+    every = elements.where("path = ''").select("host", F.col("pages").alias("every"))
+    elements = elements.join(every, "host").where(F.col("pages") >= ELEMENT_SHARE * F.col("every")).drop("every")
     having = elements.select("host", "path", F.col("pages").alias("having"))
     texts = tokens.where("text != 0").join(having, ["host", "path"]).where(F.col("pages") >= TEXT_SHARE * F.col("having")).drop("having")
     return elements.unionByName(texts).groupBy("host").agg(F.collect_list(F.struct("path", "text", "characters")).alias("template"))

@@ -66,6 +66,11 @@ def test_names_and_open_heads_never_hide_the_main_text(spark):
     assert main_texts(spark, [post.format(i, "social" if i == 3 else "news") for i in range(4)]) == [f"Post {i}" for i in range(4)]
 
 
+def test_templates_do_not_grow_with_the_host(spark):
+    rows = spark.range(300).selectExpr("'http://a.example/' url", "concat('<div class=sidebar id=', translate(id, '0123456789', 'abcdefghij'), '>Text ', id) html")
+    assert len(page_text.templates(page_text.count_tokens(rows)).first().template) < 5
+
+
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://a.example/{i} ü" if i else None, x) for i, x in enumerate([None, "", "same", "other é" * 3000, "same"])]
     rows = spark.createDataFrame(pages + [(i, "u", f"<p>page {i}</p>" * 40) for i in range(5, 400)], "page_id long, url string, html string")
