@@ -60,6 +60,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
 }
 
+# Logs that only streams read.
+RECEIPT_DELIVERIES = _schema(
+    ("delivery_id", _L), ("received_when", _TS), ("receipt_id", _L), ("currency", _S), ("effective_when", _TS),
+    ("type", _S), ("amount", _L),
+)
+LOGS: dict[str, T.StructType] = {"receipt_deliveries": RECEIPT_DELIVERIES}
+
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 # Tables whose primary key may repeat in an export (the fact tables).

@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanlens import schemas
 from loanlens.book import LoanBook, account_copies, payment_receipts
@@ -31,7 +30,7 @@ def read_landing(spark: SparkSession, table: str, source: str, max_files_per_tri
     """Stream a landing folder of Parquet files of ``table`` with its declared schema. All
     waiting files make one batch unless ``max_files_per_trigger`` limits them.
     Adds the arrival order ``_file_time, _file, _row`` from the file metadata."""
-    reader = spark.readStream.schema(schemas.SCHEMAS[table])
+    reader = spark.readStream.schema((schemas.SCHEMAS | schemas.LOGS)[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     s = reader.parquet(source)
@@ -127,92 +126,45 @@ def stream_payment_timeliness(spark: SparkSession, source: str, book: LoanBook,
 
 # --- closing days after a lateness allowance ---------------------------------------------
 
-DAY_STATE = "day date, collected bigint, payments bigint, closed boolean"
-DAY_OUTPUT = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("status", T.StringType()),
-    T.StructField("collected", T.LongType()), T.StructField("payments", T.LongType()),
-])
+ARRIVALS = "delivery_id long, receipt_id long, received_when timestamp_ntz, event_time timestamp_ntz, day date, base_amount long"
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the last batch before ``batch_id`` (one small table
-    per batch, so replaying a batch reads the same snapshot again)."""
-    if not table_exists(spark, path):
-        return None
-    snaps = spark.read.parquet(path)
-    last = snaps.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
-        return None
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def _close_days_batch(out: str, allowance: dt.timedelta):
-    days_path, mark_path = os.path.join(out, "_day_state"), os.path.join(out, "_watermark")
-    rows_path, late_path = os.path.join(out, "days"), os.path.join(out, "late_receipts")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _latest_before(spark, days_path, batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], DAY_STATE)
-        mark = _latest_before(spark, mark_path, batch_id)
-        prev_max = mark.collect()[0]["max_event"] if mark is not None else None
-        closed_days = prev.where("closed").select("day")
-        # Receipts for a day already published are set aside, never merged.
-        late = batch.join(F.broadcast(closed_days), "day", "left_semi")
-        on_time = batch.join(F.broadcast(closed_days), "day", "left_anti")
-        late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late_path)
-        add = on_time.groupBy("day").agg(F.sum("base_amount").alias("c"), F.count(F.lit(1)).alias("n"))
-        batch_max = batch.agg(F.max("event_time")).collect()[0][0]
-        max_event = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        close_through = (max_event - allowance).date() - dt.timedelta(days=1) if max_event else None
-        merged = prev.join(add, "day", "full").select(
-            "day", (F.coalesce("collected", F.lit(0)) + F.coalesce("c", F.lit(0))).alias("collected"),
-            (F.coalesce("payments", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("payments"),
-            F.coalesce("closed", F.lit(False)).alias("was_closed"))
-        now_closed = F.col("was_closed") | (F.lit(close_through).cast("date") >= F.col("day")
-                                            if close_through else F.lit(False))
-        state = cut_lineage(merged.withColumn("closed", now_closed))
-        published = state.where(F.col("closed") & ~F.col("was_closed")).select(
-            "day", F.lit("closed").alias("status"), "collected", "payments")
-        late_sum = late.groupBy("day").agg(F.sum("base_amount").alias("collected"),
-                                           F.count(F.lit(1)).alias("payments")).select(
-            "day", F.lit("late").alias("status"), "collected", "payments")
-        (published.unionByName(late_sum).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(rows_path))
-        (state.drop("was_closed").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(days_path))
-        (spark.range(1).select(F.lit(max_event).cast("timestamp").alias("max_event"),
-                               F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(mark_path))
-    return apply
+def judged_receipts(spark: SparkSession, out: str, allowance: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
+    """The receipts that ``late_receipts_watermark`` stored under ``out``, with ``closing`` (the
+    delivery that closed the receipt's day, or null) and ``late`` (whether the receipt came after it)."""
+    receipts = spark.read.schema(ARRIVALS).parquet(os.path.join(out, "receipts"))
+    # A receipt dated after its own arrival must not close days that are still to come.
+    mark = F.least("event_time", "received_when") - F.lit(allowance)
+    marks = receipts.groupBy(F.date_sub(F.to_date(mark), 1).alias("through")).agg(F.min("delivery_id").alias("delivery"))
+    days = receipts.select("day").distinct()
+    closings = days.join(F.broadcast(marks), F.col("through") >= F.col("day"), "left").groupBy("day").agg(
+        F.min("delivery").alias("closing"))
+    return receipts.join(F.broadcast(closings), "day").withColumn(
+        "late", F.coalesce(F.col("delivery_id") > F.col("closing"), F.lit(False)))
 
 
 def late_receipts_watermark(spark: SparkSession, source: str, out: str, checkpoint: str,
                             allowance: dt.timedelta = dt.timedelta(days=3), max_files_per_trigger: int | None = None,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Daily receipt collections that close ``allowance`` after the day ends.
-
-    Receipts (valid amount, fiscal-year date, base currency) stream in arrival
-    order. The watermark is the latest receipt time seen so far minus the allowance;
-    a day closes once the watermark passes its end and is then published once as a
-    ``closed`` row; days that have not closed yet are ``open`` rows. Receipts for an already closed day become ``late`` rows (and are
-    kept row by row in ``late_receipts``) instead of silently changing a published
-    total. Each micro-batch is reduced to one row per day before it meets the
-    per-day state, which is a table of at most one row per calendar day; every
-    output is written under its batch id, so a replayed batch replaces its own
-    output and a restart resumes from the last committed batch."""
-    s = read_landing(spark, "receipts", source, max_files_per_trigger)
+    """Daily receipt collections that close ``allowance`` after the day ends: ``day, status,
+    collected, payments``.
+
+    Deliveries of receipts (valid amount, fiscal-year date, base currency) stream into a
+    table. The watermark at a delivery is the latest receipt time that had arrived by then,
+    minus the allowance; a day closes with the delivery whose watermark passes its end. What
+    arrived until then is the day's ``closed`` row, or its ``open`` row if it hasn't closed.
+    Receipts that arrived later make up its ``late`` row, and ``judged_receipts`` has them one
+    by one. Deliveries are numbered in order of arrival, so the result depends on when
+    receipts arrived, and not on how the files with them fall into batches."""
+    s = read_landing(spark, "receipt_deliveries", source, max_files_per_trigger)
     r = s.where(valid_amount("amount") & in_fiscal_years("effective_when", policy)).select(
-        "id", F.col("effective_when").alias("event_time"), F.to_date("effective_when").alias("day"),
-        base_amount("amount", "currency", "effective_when", policy).alias("base_amount"))
-    _run(r.writeStream.foreachBatch(_close_days_batch(out, allowance)), checkpoint)
-    state = _latest_before(spark, os.path.join(out, "_day_state"), 2**62)
-    days = spark.read.parquet(os.path.join(out, "days")).select(*DAY_OUTPUT.names)
-    return days.union(state.where("NOT closed").select("day", F.lit("open"), "collected", "payments"))
+        "delivery_id", "receipt_id", "received_when", F.col("effective_when").alias("event_time"),
+        F.to_date("effective_when").alias("day"),
+        base_amount("amount", "currency", "effective_when", policy).cast("long").alias("base_amount"))
+    _run(r.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out, "receipts")), checkpoint)
+    status = F.when(F.col("late"), "late").when(F.col("closing").isNotNull(), "closed").otherwise("open")
+    return judged_receipts(spark, out, allowance).groupBy("day", status.alias("status")).agg(
+        F.sum("base_amount").alias("collected"), F.count(F.lit(1)).alias("payments"))
 
 
 # --- account upserts ----------------------------------------------------------------------

@@ -40,7 +40,7 @@ def daily_collections_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_receipts_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "receipts", jobs.late_receipts_watermark)
+    return _run(spark, folder, "receipt_deliveries", jobs.late_receipts_watermark)
 
 
 def account_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
