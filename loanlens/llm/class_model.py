@@ -3,14 +3,15 @@
 The chance of a word is that of its class after the class before, times that of the word
 among its class's words. The classes come from exchange clustering: starting from classes
 of similar frequency, each item in turn moves to the class that makes the training text
-most likely. Items are the most common words, and groups of all others by their endings,
-so that every word, known or not, has a class.
+most likely. Items are the most common words, and groups of all others by their endings.
+Then every other word that is common enough to judge moves, in parallel rounds, to the class
+that fits its own neighbours best. Only rare and unknown words keep the class of their ending.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,11 +25,13 @@ from loanlens.llm.words import split_words
 from loanlens.session import cut_lineage
 
 END = "\n"  # the token after each text's last word; no word can contain it
-CLASSES = 48
-OWN_ITEMS = 1024  # words that change their class on their own
+CLASSES = 48  # at least; larger corpora have more
+OWN_ITEMS = 1024  # words that the first classes are made from one by one
 ENDINGS = 512  # groups of the other words
 AT_HAND = 1 << 18  # most common words whose counts every task knows; the others are joined
 SWEEPS = 12
+LEAST_COUNT = 5  # training tokens of a word whose neighbours decide its class
+ROUNDS = 2
 LARGE_CHUNK = 12 << 20
 
 
@@ -135,11 +138,112 @@ def exchange(pairs: np.ndarray, end: int, classes: int = CLASSES, sweeps: int =
     return of
 
 
+@dataclass(frozen=True)
+class WordClasses:
+    """The class of every word: 10 bytes for each word with a class of its own."""
+    common: list[str]
+    items: np.ndarray  # class of each item
+    keys: np.ndarray  # sorted hashes of the other words that have their own class
+    classes: np.ndarray  # of these words
+
+    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in ``keys``, and whether it is there."""
+        keys = word_keys(words)
+        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        return place, self.keys[place] == keys if len(self.keys) else np.zeros(len(keys), dtype=bool)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        place, own = self.places(words)
+        first = self.items[items_of(words, pa.array(self.common, pa.large_string()))]
+        return np.where(own, self.classes[place], first) if len(self.keys) else first
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64) if len(words) else np.zeros(0, np.int64)
+
+
+def own_words(counts: DataFrame, first: WordClasses) -> WordClasses:
+    """``first`` with a place for each further word of ``LEAST_COUNT`` tokens or more."""
+    shared = counts.sparkSession.sparkContext.broadcast(first)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["word"].cast(pa.large_string())
+            words = words.filter(pc.invert(pc.is_in(words, pa.array(shared.value.common, pa.large_string()))))
+            yield pa.RecordBatch.from_arrays([pa.array(word_keys(words)), pa.array(shared.value.of(words).astype(np.int16))], ["key", "class"])
+
+    found = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("word") != END)).select("word").mapInArrow(keyed, "key long, class short").toArrow()
+    keys, at = np.unique(found["key"].to_numpy(), return_index=True)
+    return replace(first, keys=keys, classes=found["class"].to_numpy()[at])
+
+
+def count_neighbours(docs: DataFrame, held: WordClasses, classes: int, words_too: bool) -> DataFrame:
+    """``place, context, n``: how often each class follows each other (place -1), and with
+    ``words_too`` how often each word of ``held.keys`` has each class before and after it."""
+    shared = docs.sparkSession.sparkContext.broadcast(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, dtype=np.int64)
+        for batch in batches:
+            for part in chunks(batch["text"], LARGE_CHUNK):
+                words, numbers, _ = coded_tokens(part)
+                of = shared.value.of(words)[numbers].astype(np.int64)
+                before = np.concatenate([[0], of[:-1]]).astype(np.int64)
+                total += np.bincount(before * classes + of, minlength=classes * classes)
+                if words_too:
+                    place, own = shared.value.places(words)
+                    at = np.flatnonzero(own[numbers])
+                    base = place[numbers[at]] * (2 * classes)
+                    pairs, n = np.unique(np.concatenate([base + before[at], base + classes + of[np.minimum(at + 1, len(of) - 1)]]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs // (2 * classes)), pa.array((pairs % (2 * classes)).astype(np.int32)), pa.array(n.astype(np.int64))], ["place", "context", "n"])
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), -1)), pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["place", "context", "n"])
+
+    return docs.select("text").mapInArrow(count, "place long, context int, n long").groupBy("place", "context").agg(F.sum("n").alias("n"))
+
+
+def class_table(neighbours: DataFrame, classes: int) -> np.ndarray:
+    pairs = neighbours.where("place = -1").select("context", "n").toArrow()
+    table = np.zeros(classes * classes)
+    table[pairs["context"].to_numpy()] = pairs["n"].to_numpy()
+    return table.reshape(classes, classes)
+
+
+def reassigned(docs: DataFrame, held: WordClasses, classes: int) -> WordClasses:
+    """One round: every word of ``held.keys`` moves to the class that makes its neighbours
+    and itself most likely, given the table of the classes so far."""
+    neighbours = cut_lineage(count_neighbours(docs, held, classes, True))
+    table = class_table(neighbours, classes)
+    size = table.sum(axis=0) + 1
+    smooth = np.log(table + np.outer(size, size) / size.sum() ** 2)
+    # For each context, a class before or after the word, what one such neighbour adds.
+    fit = np.concatenate([smooth, smooth.T]) - np.log(size)
+    fit[:, 0] = -np.inf
+    shared = docs.sparkSession.sparkContext.broadcast(fit)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                lists = part["seen"]
+                row = pc.list_parent_indices(lists).to_numpy()
+                context, n = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+                seen = np.zeros((len(part), len(shared.value)))
+                seen[row, context] = n
+                yield pa.RecordBatch.from_arrays([part["place"], pa.array(np.argmax(seen @ shared.value[:, 1:], axis=1).astype(np.int16) + np.int16(1))], ["place", "class"])
+
+    found = neighbours.where("place >= 0").groupBy("place").agg(F.collect_list(F.struct("context", "n")).alias("seen")).mapInArrow(
+        choose, "place long, class short").toArrow()
+    moved = held.classes.copy()
+    moved[found["place"].to_numpy()] = found["class"].to_numpy()
+    return replace(held, classes=moved)
+
+
 @dataclass(frozen=True)
 class ClassModel:
     counts: DataFrame  # word, n: every training token
     common: pa.Table  # the most common of them, sorted
-    classes: np.ndarray  # of each item
+    classes: WordClasses
     follow: np.ndarray  # log10 chance of a class after another
     size: np.ndarray  # training tokens in each class
     unseen: np.ndarray  # log10 chance of a word without a count, in each class
@@ -157,22 +261,24 @@ def train(docs: DataFrame) -> ClassModel:
     words = common["word"].combine_chunks().cast(pa.large_string())
     pairs = count_pairs(docs, words)
     end = int(items_of(pa.array([END], pa.large_string()), words)[0])
-    classes = exchange(pairs, end)
-
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member
+    n_classes = max(CLASSES, int(tokens ** 0.25))
+    classes = WordClasses(words.slice(0, OWN_ITEMS).to_pylist(), exchange(pairs, end, n_classes), np.zeros(0, np.int64), np.zeros(0, np.int16))
+    classes = own_words(counts, classes)
+    for _ in range(ROUNDS if len(classes.keys) else 0):
+        classes = reassigned(docs, classes, n_classes)
+    table = class_table(count_neighbours(docs, classes, n_classes, False), n_classes)
     size = table.sum(axis=0) + 1
     follow = np.log10((table + size / size.sum()) / (table.sum(axis=1, keepdims=True) + 1))
     # Each known word gives up a part of a count to the words that are still unknown.
     discount = min(0.9, max(0.1, once / (once + 2 * two) if once else 0.1))
-    shared = docs.sparkSession.sparkContext.broadcast((classes, words.slice(0, OWN_ITEMS).to_pylist()))
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of = shared.value[0][items_of(batch["word"].cast(pa.large_string()), pa.array(shared.value[1], pa.large_string()))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(np.bincount(of, minlength=CLASSES))], ["class", "n"])
+            of = shared.value.of(batch["word"].cast(pa.large_string()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_classes)), pa.array(np.bincount(of, minlength=n_classes))], ["class", "n"])
 
-    held = np.zeros(CLASSES)
+    held = np.zeros(n_classes)
     for row in counts.select("word").mapInArrow(types, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
         held[row["class"]] = row.n
     return ClassModel(counts, common, classes, follow, size, np.log10((held * discount + 1) / size), discount, tokens, distinct)
@@ -196,7 +302,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
                 ids = batch["doc_id"].slice(done, len(part)).to_numpy(zero_copy_only=False)
                 done += len(part)
                 words, numbers, counts = coded_tokens(part)
-                of = classes[items_of(words, common)]
+                of = classes.of(words).astype(np.int64)
                 place = pc.fill_null(pc.index_in(words, common), -1).to_numpy(zero_copy_only=False).astype(np.int64)
                 known = place >= 0
                 n = np.where(known, held[place] if len(held) else 0, 0)

@@ -3,6 +3,7 @@
 import collections
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,15 @@ def test_class_model_beats_word_frequencies(spark):
     assert abs(follow.sum(axis=1) - 1).max() < 1e-6
 
 
+def test_neighbours_decide_the_classes_of_less_common_words(spark):
+    common = " ".join(f"common{i}" for i in range(class_model.OWN_ITEMS))
+    texts = [common] * 10 + [f"the n{i}ing runs to v{i}ing it" for i in range(20) for _ in range(6)]
+    texts += [f"the {noun} runs to {verb} it" for noun, verb in [("house", "build"), ("river", "cross")] for _ in range(200)]
+    classes = class_model.train(frame(spark, texts)).classes
+    nouns, verbs = (set(classes.of(pa.array([f"{x}{i}ing" for i in range(20)], pa.large_string())).tolist()) for x in "nv")
+    assert not nouns & verbs
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark, monkeypatch):
     monkeypatch.setattr(hash_tree, "ROWS_A_BUCKET", 100)
     ids = spark.range(3000).select(F.col("id").alias("doc_id"))
