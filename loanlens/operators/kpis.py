@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from loanlens.book import LoanBook, account_copies, clean_amounts, loan_terms_base, payment_receipts
 from loanlens.functions.expressions import (
+    base_amount,
     base_sql,
     days_sql,
     in_fiscal_years,
@@ -88,23 +89,22 @@ def upfront_matched_collection_rate(book: LoanBook, policy: Policy = DEFAULT_POL
     it.
 
     Collections keep fiscal-year receipts with valid amounts, minus every receipt id
-    that some payment-linked receipt row holds with an amount outside the set of
-    upfront prices (nothing is removed when any upfront price is null). That
-    null-aware ``NOT IN`` is planned as a left-anti join against the distinct upfront
-    prices plus a scalar null check, so neither side is broadcast blindly. Dues sum
-    each loan's first installment by sale month; dues are right-joined to
-    collections, so a due month without collections gives an all-null row."""
-    priced = book.receipts.select(F.col("id").alias("x_id"), "amount").where(F.col("amount").isNotNull())
+    that some receipt row holds with an amount outside the set of upfront prices
+    (nothing is removed when any upfront price is null). Receipts are marked and
+    sifted by id first, so only the kept ones, about the down payments, meet the
+    payments. Dues sum each loan's first installment by sale month; dues are
+    right-joined to collections, so a due month without collections gives an all-null
+    row."""
     upfronts = book.billings.where(F.col("price_upfront").isNotNull()).select("price_upfront").distinct()
     any_null_upfront = book.billings.agg(F.count_if(F.col("price_upfront").isNull()) > 0).scalar()
-    excluded = (
-        priced.join(upfronts, F.col("amount") == F.col("price_upfront"), "left_anti")
-        .where(~any_null_upfront).select("x_id")
-    )
-    pr = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
-    kept = pr.join(excluded, pr["receipt_id"] == excluded["x_id"], "left_anti")
-    coll = kept.groupBy(month_start("effective_when").alias("c_month")).agg(
-        F.sum("base_amount").alias("collection"))
+    marked = book.receipts.where(F.col("id").isNotNull()).join(upfronts, F.col("amount") == F.col("price_upfront"), "left")
+    outside = F.col("amount").isNotNull() & F.col("price_upfront").isNull()
+    excluded = F.max(outside).over(Window.partitionBy("id")) & ~any_null_upfront
+    kept = marked.select("id", "amount", "currency", "effective_when", excluded.alias("excluded")).where(
+        ~F.col("excluded") & valid_amount("amount") & in_fiscal_years("effective_when", policy))
+    coll = book.payments.select("receipt_id").join(kept, F.col("receipt_id") == F.col("id")).groupBy(
+        month_start("effective_when").alias("c_month")).agg(
+        F.sum(base_amount("amount", "currency", "effective_when", policy)).alias("collection"))
     lt = loan_terms(book, policy=policy)
     due = lt.groupBy(month_start("billing_created").alias("d_month")).agg(
         F.sum("first_installment").alias("due"))
@@ -155,6 +155,16 @@ WHERE r.amount >= 0 AND year(r.effective_when) IN (2022, 2023)
 """
 
 
+# Clean money per payment and receipt, before any join with accounts: an account that is
+# stored twice still paid once.
+ACCOUNT_MONEY_SQL = f"""
+SELECT p.account_id, CAST(r.effective_when AS DATE) AS effective_date,
+       {base_sql('r.amount', 'r.currency', 'r.effective_when')} AS base_amount
+FROM payments p JOIN receipts r ON p.receipt_id = r.id
+WHERE r.amount >= 0 AND year(r.effective_when) IN (2022, 2023)
+"""
+
+
 def _dated_loans(book: LoanBook, *cols: str) -> DataFrame:
     """Loans with a registration date, a price and a positive term: ``account_id,
     reg_date, price_unlock, term_days`` plus ``cols``."""
@@ -186,61 +196,56 @@ def _paid_months_to(book: LoanBook, as_of: dt.date, policy: Policy) -> DataFrame
         "account_id", "pay_month", (F.col("paid") * F.col("copies")).alias("paid"))
 
 
-def collection_increments(book: LoanBook, group_cols: tuple[str, ...], as_of: dt.date,
-                          policy: Policy = DEFAULT_POLICY, loan_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Month increments of money due and money paid, per ``group_cols`` and month.
-
-    Returns ``(due_inc, paid_inc)`` with columns ``*group_cols, month, due_cents`` and
-    ``*group_cols, month, paid``. Summing increments up to a month gives the amounts
-    to date at that month's end (capped at ``as_of``).
+def _money_by_month(book: LoanBook, as_of: dt.date, policy: Policy) -> DataFrame:
+    """``month, due_cents, paid``: what each month up to ``as_of`` adds to the money due and
+    paid of all loans registered by then.
 
-    Due: each loan is expanded only over the months of its own term up to ``as_of``
-    (after the term the due amount stops growing), and each month contributes the
-    change since the previous month end. Paid: clean payments are summed per account
-    and month first (the pooled account becomes a few rows), then each (loan,
-    payment-month) pair adds to the later of the two months."""
+    A loan is expanded over the months of its own term, since the amount due stops growing
+    after it, and over the months in which its account paid. A payment from before the
+    registration adds to the registration month. Payments are summed per account and month
+    before they meet the loans, so a pooled account brings a few dozen entries; a loan that
+    is stored twice counts twice on both sides."""
     asof = lit_date(as_of)
-    asof_month = F.trunc(asof, "month")
-    lo = _dated_loans(book, *loan_cols).where(F.col("reg_date") <= asof)
-    lo = lo.withColumn("reg_month", F.trunc("reg_date", "month"))
-    last = F.least(asof_month, F.trunc(F.date_add("reg_date", F.col("term_days")), "month"))
-    ex = lo.select(*group_cols, "reg_date", "reg_month", "price_unlock", "term_days",
-                   F.explode(F.sequence("reg_month", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    cur = due_cents(F.col("price_unlock"), F.col("term_days"), F.col("reg_date"), _month_end(F.col("month"), as_of))
-    prev_end = F.last_day(F.add_months("month", -1))
-    prev = F.when(F.col("month") > F.col("reg_month"),
-                  due_cents(F.col("price_unlock"), F.col("term_days"), F.col("reg_date"), prev_end)
-                  ).otherwise(F.lit(0).cast(T.DecimalType(38, 0)))
-    due_inc = ex.groupBy(*group_cols, "month").agg(F.sum(cur - prev).alias("due_cents"))
-
-    per_month = _paid_months_to(book, as_of, policy)
-    pairs = lo.select(*group_cols, F.col("account_id").alias("l_account_id"), "reg_month").join(
-        per_month, F.col("l_account_id") == per_month["account_id"])
-    paid_inc = pairs.groupBy(*group_cols, F.greatest("reg_month", "pay_month").alias("month")).agg(
-        F.sum("paid").alias("paid"))
-    return due_inc, paid_inc
+    per_month = clean_amounts(book, policy).where(F.col("effective_date") <= asof).groupBy(
+        "account_id", F.trunc("effective_date", "month").alias("month")).agg(F.sum("paid").alias("paid"))
+    payers = per_month.groupBy(F.col("account_id").alias("payer")).agg(
+        F.collect_list(F.struct("month", "paid")).alias("paid_months"))
+    lo = _dated_loans(book).where(F.col("reg_date") <= asof).withColumn("reg_month", F.trunc("reg_date", "month"))
+    lo = lo.join(payers, lo["account_id"] == payers["payer"], "left")
+
+    def due_by(end: F.Column) -> F.Column:
+        return due_cents(F.col("price_unlock"), F.col("term_days"), F.col("reg_date"), end)
+
+    def entry(month: F.Column, due: F.Column, paid: F.Column) -> F.Column:
+        return F.struct(month.alias("month"), due.cast(T.DecimalType(38, 0)).alias("due_cents"), paid.cast("bigint").alias("paid"))
+
+    last = F.least(F.trunc(asof, "month"), F.trunc(F.date_add("reg_date", F.col("term_days")), "month"))
+    before = lambda month: F.when(month > F.col("reg_month"), due_by(F.date_sub(month, 1))).otherwise(0)
+    due = F.transform(F.sequence("reg_month", last, F.expr("INTERVAL 1 MONTH")),
+                      lambda month: entry(month, due_by(_month_end(month, as_of)) - before(month), F.lit(0)))
+    paid = F.transform("paid_months", lambda x: entry(F.greatest(F.col("reg_month"), x["month"]), F.lit(0), x["paid"]))
+    entries = lo.select(F.explode(F.when(F.col("payer").isNull(), due).otherwise(F.concat(due, paid))).alias("x"))
+    return entries.groupBy("x.month").agg(F.sum("x.due_cents").alias("due_cents"), F.sum("x.paid").alias("paid"))
 
 
 def overall_collection_rate(book: LoanBook, as_of: dt.date | None = None,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``month, paid_to_date, due_to_date, ocr`` at each month end (capped at
-    ``as_of``) from the earliest registration month of a dated, priced, termed loan."""
+    ``as_of``) from the earliest registration month of a dated, priced, termed loan.
+    A payment counts once for each of its account's loans, however often accounts
+    holds the id."""
     as_of = as_of or policy.as_of
-    due_inc, paid_inc = collection_increments(book, (), as_of, policy)
-    first = due_inc.agg(F.min("month").alias("first"))
-    asof_month = F.trunc(lit_date(as_of), "month")
-    months = first.where(F.col("first") <= asof_month).select(
-        F.explode(F.sequence("first", asof_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    j = months.join(due_inc, "month", "left").join(paid_inc, "month", "left")
-    # One row per month reaches this window.
-    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    cum_due = F.coalesce(F.sum("due_cents").over(w), F.lit(0).cast(T.DecimalType(38, 0)))
-    cum_paid = F.coalesce(F.sum("paid").over(w), F.lit(0).cast("bigint"))
-    out = j.select("month", cum_paid.alias("paid_to_date"),
-                   (cum_due / F.lit(100)).cast(T.DecimalType(38, 2)).alias("due_to_date"))
-    return out.withColumn(
-        "ocr", F.try_divide(F.col("paid_to_date").cast("double"),
-                            F.nullif(F.col("due_to_date"), F.lit(0)).cast("double")))
+    # One row per month reaches this window. Months without any change repeat the last amounts.
+    w = Window.orderBy("month")
+    following = F.coalesce(F.lead("month").over(w), F.add_months(F.trunc(lit_date(as_of), "month"), 1))
+    sums = _money_by_month(book, as_of, policy).select(
+        "month", following.alias("following"), F.sum("paid").over(w).alias("paid_to_date"),
+        (F.sum("due_cents").over(w) / F.lit(100)).cast(T.DecimalType(38, 2)).alias("due_to_date"))
+    return sums.select(
+        F.explode(F.sequence("month", F.add_months("following", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "paid_to_date", "due_to_date",
+        F.try_divide(F.col("paid_to_date").cast("double"),
+                     F.nullif(F.col("due_to_date"), F.lit(0)).cast("double")).alias("ocr"))
 
 
 def first_candidates(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -312,7 +317,7 @@ months AS (
   SELECT CAST(m AS DATE) AS month, least(CAST(last_day(m) AS DATE), DATE '2023-08-31') AS e
   FROM (SELECT unnest(generate_series(CAST(date_trunc('month', min(r)) AS TIMESTAMP), TIMESTAMP '2023-08-01',
                                       INTERVAL 1 MONTH)) AS m FROM lo)),
-cp AS ({CLEAN_PAYMENTS_SQL}),
+cp AS ({ACCOUNT_MONEY_SQL}),
 due AS (
   SELECT m.month, sum((CAST(lo.price AS HUGEINT) * 100 * least(lo.t, datediff('day', lo.r, m.e))) // lo.t) AS cents
   FROM months m JOIN lo ON lo.r <= m.e GROUP BY m.month),

@@ -120,15 +120,17 @@ FROM r GROUP BY term_days
 
 
 def loan_balances(book: LoanBook, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
-                  *loan_cols: str) -> DataFrame:
+                  *loan_cols: str, days: DataFrame | None = None) -> DataFrame:
     """``account_id, <loan_cols>, price_unlock, term_days, paid_to_date, due_to_date,
     last_paid`` per dated, priced, termed loan registered by ``as_of``.
 
     Clean money is summed per account before it meets the loans, so the join is
-    many-to-one and a pooled account arrives as a single row."""
+    many-to-one and a pooled account arrives as a single row. ``days`` is the money paid per
+    account and day; by default each payment counts once for every accounts row of its id."""
     asof = lit_date(as_of)
     lo = _dated_loans(book, *loan_cols).where(F.col("reg_date") <= asof)
-    paid = clean_payment_days(book, policy).where(F.col("effective_date") <= asof).groupBy(
+    days = clean_payment_days(book, policy) if days is None else days
+    paid = days.where(F.col("effective_date") <= asof).groupBy(
         F.col("account_id").alias("p_account_id")).agg(
         F.sum("paid").alias("paid"), F.max("effective_date").alias("last_paid"))
     j = lo.join(paid, lo["account_id"] == paid["p_account_id"], "left")

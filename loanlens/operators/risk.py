@@ -74,7 +74,7 @@ def first_payment_risk_model(book: LoanBook, out: str, as_of: dt.date | None = N
     ``account_id, risk`` for every loan."""
     as_of = as_of or policy.as_of
     feats = cut_lineage(risk_features(book, as_of, policy))
-    split_ts = F.lit(dt.datetime.combine(split, dt.time()))
+    split_ts = F.lit(split.isoformat()).cast("timestamp_ntz")
     labelled = feats.where(F.col("late").isNotNull())
     train = labelled.where(F.col("registration_date") < split_ts)
     test = labelled.where(F.col("registration_date").isNull() | (F.col("registration_date") >= split_ts))

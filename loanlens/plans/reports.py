@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schemas
-from loanlens.book import LoanBook, for_reports, loans
+from loanlens.book import LoanBook, clean_account_days, for_reports, loans
 from loanlens.functions.expressions import days_sql, duration_days, in_year, lit_date, month_start
 from loanlens.operators import audit
 from loanlens.operators.cashflow import (
@@ -29,6 +29,7 @@ from loanlens.operators.cashflow import (
     monthly_disbursements,
 )
 from loanlens.operators.kpis import (
+    ACCOUNT_MONEY_SQL,
     CLEAN_PAYMENTS_SQL,
     FIRST_PAYMENT_ON_TIME_SQL,
     OVERALL_COLLECTION_RATE_SQL,
@@ -148,7 +149,7 @@ def _health(book: LoanBook, key: str, loans_keyed: DataFrame, as_of: dt.date, po
     (group_id) to the key (product_id), every match a row."""
     book = for_reports(book, policy)
     src = "group_id" if key_map is not None else key
-    owed = loan_balances(book, as_of, policy, src).groupBy(src).agg(
+    owed = loan_balances(book, as_of, policy, src, days=clean_account_days(book, policy)).groupBy(src).agg(
         F.sum("due_to_date").alias("due"), F.sum("paid_to_date").alias("paid"))
     fp = first_payment_on_time(book, as_of, policy, loan_cols=(src,)).where(F.col("fpot").isNotNull()).groupBy(
         src).agg(F.count_if(F.col("fpot")).alias("fp_true"), F.count(F.lit(1)).alias("fp_n"))
@@ -433,8 +434,8 @@ WITH lo AS (
 cp AS ({CLEAN_PAYMENTS_SQL}),
 due AS (SELECT k, sum((CAST(price AS HUGEINT) * 100 * least(t, datediff('day', r, DATE '2023-08-31'))) // t) AS cents
         FROM lo GROUP BY k),
-paid AS (SELECT lo.k, sum(cp.base_amount) AS paid FROM lo JOIN cp ON cp.account_id = lo.account_id
-         AND cp.effective_date <= DATE '2023-08-31' GROUP BY lo.k),
+paid AS (SELECT lo.k, sum(m.base_amount) AS paid FROM lo JOIN ({ACCOUNT_MONEY_SQL}) m ON m.account_id = lo.account_id
+         AND m.effective_date <= DATE '2023-08-31' GROUP BY lo.k),
 fpl AS (SELECT {key_expr} AS k, a.id AS account_id,
                CAST(CAST(a.registration_date AS DATE) + {days_sql('b.down_payment_period')} AS DATE) AS due_date,
                {days_sql('a.nominal_term')} AS t, b.price_unlock AS price
