@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import byte_bpe, class_model, hash_tree, page_text, phrase_index, quality, repeated_lines, similarity, warc
+from loanlens.llm import (
+    byte_bpe,
+    centroids,
+    class_model,
+    hash_tree,
+    near_copies,
+    page_text,
+    phrase_index,
+    quality,
+    repeated_lines,
+    similarity,
+    warc,
+    whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +92,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda column: F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("long")
     return warc.round_trip(table(spark, folder, "pages")).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, which share 85% of their five-word shingles."""
+    return near_copies.near_copies(table(spark, folder, "documents"), size=5, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, a row for each."""
+    rows = whitening.whitened(table(spark, folder, "embeddings"), count=16)
+    return rows.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "explained", "identity_error",
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", "place").alias("explained"), "identity_error")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, one of 40, and how far it lies from the centroid."""
+    rows, clusters = centroids.clustered(table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return rows.join(clusters.withColumn("centroid_sha256", digest), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -3,11 +3,12 @@
 import collections
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import class_model, hash_tree, phrase_index, quality, repeated_lines, similarity
+from loanlens.llm import class_model, hash_tree, near_copies, phrase_index, quality, repeated_lines, similarity
 from loanlens.llm.components import components
 
 SCHEMA = "doc_id long, text string, set_id string, n_lines string, shard string"
@@ -57,6 +58,29 @@ def test_similar_documents(spark, texts, monkeypatch, task_size):
     assert found == expected_classes(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("task_size", [near_copies.SHINGLES_A_TASK, 300])
+def test_near_copies(spark, texts, monkeypatch, task_size, percent):
+    monkeypatch.setattr(near_copies, "SHINGLES_A_TASK", task_size)  # 300 deals the family to many tasks
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(frame(spark, texts), percent=percent).collect()}
+    assert found == {i: (n, first, i == first) for i, (n, first) in expected_classes(texts, percent=percent).items()}
+
+
+def test_near_copies_of_repeated_and_missing_ids(spark):
+    rows = [(5, prose(1)), (5, prose(1)), (5, prose(2)), (7, prose(2)), (None, prose(1)), (8, None), (9, prose(1))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: tuple((x is not None, x) for x in r)
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in found), key=key) == sorted(
+        [(5, 5, True)] * 3 + [(7, 5, False), (None, None, None), (8, 8, True), (9, 5, False)], key=key)
+
+
+def test_both_ends_of_an_order_find_pairs_at_the_threshold():
+    pick = np.random.default_rng(1)
+    shingles = pick.integers(0, 2**63, (3000, 40)).astype(np.uint64)
+    agree = near_copies.bands(list(shingles[:, :37])) == near_copies.bands(list(shingles[:, 3:]))  # 34 of 40 in common
+    assert abs(agree.mean() - 0.85**4) < 0.01 and agree.any(axis=1).all()
+
+
 def test_components_of_a_long_chain(spark):
     order = [1, *range(40, 1, -1)]
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(50, 51), (51, 50), (60, 60)], "a long, b long")
@@ -148,6 +172,7 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
     assert similarity.similar_documents(none).count() == 0
+    assert near_copies.near_copies(none).count() == 0
     assert repeated_lines.without_repeated_lines(none).count() == 0
     assert phrase_index.contamination(none, items).count() == 0
     assert quality.quality(none).count() == 0
