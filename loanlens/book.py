@@ -66,7 +66,7 @@ class LoanBook:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with its declared schema (column pruning and filter pushdown reach
     the Parquet scan)."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.schema((schemas.SCHEMAS | schemas.LOGS)[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def _join_loan_rows(book: LoanBook) -> DataFrame:

@@ -119,6 +119,44 @@ FROM r GROUP BY term_days
 """
 
 
+def unlock_survival(book: LoanBook, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``term_days, age_days, at_risk, unlocked, unlocked_share``: how many loans have unlocked by
+    each age, per term.
+
+    Loans that are still running at ``as_of`` count up to their present age (the Kaplan-Meier
+    estimate). Leaving them out, as ``days_to_unlock`` does, would make loans look faster than
+    they are. Loans are counted per term and age first, so the running totals only see one row
+    for each age."""
+    as_of = as_of or policy.as_of
+    registered = F.to_date("registration_date")
+    lo = loan_terms_base(book, "registration_date").where(F.col("price_unlock").isNotNull() & (registered <= lit_date(as_of)))
+    done = F.coalesce(F.col("unlocked_on") <= lit_date(as_of), F.lit(False))
+    age = F.greatest(F.datediff(F.when(done, F.col("unlocked_on")).otherwise(lit_date(as_of)), registered), F.lit(0))
+    ages = _with_paid_and_unlock(book, lo, policy).groupBy("term_days", age.alias("age_days")).agg(
+        F.count("*").alias("loans"), F.count_if(done).alias("unlocked"))
+    by_age = Window.partitionBy("term_days").orderBy("age_days")
+    at_risk = F.sum("loans").over(by_age.rowsBetween(0, Window.unboundedFollowing))
+    still_locked = F.product(1 - F.col("unlocked") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return ages.withColumn("at_risk", at_risk).withColumn("unlocked_share", 1 - still_locked).where("unlocked > 0").select(
+        "term_days", "age_days", "at_risk", "unlocked", "unlocked_share")
+
+
+UNLOCK_SURVIVAL_SQL = f"""
+WITH lc AS ({_lifecycle_sql(", lo.t, lo.registration_date, lo.price_unlock")}),
+x AS (SELECT t, coalesce(unlocked_on <= DATE '2023-08-31', false) AS done,
+             greatest(datediff('day', CAST(registration_date AS DATE),
+                               CASE WHEN unlocked_on <= DATE '2023-08-31' THEN unlocked_on ELSE DATE '2023-08-31' END), 0) AS age
+      FROM lc WHERE price_unlock IS NOT NULL AND CAST(registration_date AS DATE) <= DATE '2023-08-31'),
+steps AS (SELECT d.t, d.age, d.unlocked,
+                 (SELECT count(*) FROM x WHERE x.t IS NOT DISTINCT FROM d.t AND x.age >= d.age) AS at_risk
+          FROM (SELECT t, age, count(*) AS unlocked FROM x WHERE done GROUP BY 1, 2) d)
+SELECT CAST(t AS INTEGER) AS term_days, CAST(age AS INTEGER) AS age_days, at_risk, unlocked,
+       1 - (SELECT product(1 - p.unlocked / p.at_risk) FROM steps p WHERE p.t IS NOT DISTINCT FROM s.t AND p.age <= s.age)
+         AS unlocked_share
+FROM steps s
+"""
+
+
 def loan_balances(book: LoanBook, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
                   *loan_cols: str, days: DataFrame | None = None) -> DataFrame:
     """``account_id, <loan_cols>, price_unlock, term_days, paid_to_date, due_to_date,

@@ -16,15 +16,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.book import LoanBook
+from loanlens.book import LoanBook, read_table
 from loanlens.operators import (
     arrears,
     audit,
     cashflow,
     forecast,
     graph,
+    history,
     kpis,
     lifecycle,
+    matching,
     portfolio,
     risk,
     settlement,
@@ -55,6 +57,15 @@ def _job(analysis: Callable[..., DataFrame], stored_as: str | None = None) -> Ca
     return job
 
 
+def _log_job(analysis: Callable[..., DataFrame], log: str, stored_as: str) -> Callable[..., DataFrame]:
+    """The same for an analysis of one of the logs kept beside the book."""
+    def job(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        return analysis(read_table(spark, folder, log), out_dir(spark, stored_as, folder), **parameters)
+
+    job.__doc__ = analysis.__doc__
+    return job
+
+
 # plain scans of the seven tables, with their declared schemas
 scan_accounts = _job(lambda book: book.accounts)
 scan_billings = _job(lambda book: book.billings)
@@ -83,6 +94,7 @@ conflicting_duplicates = _job(audit.conflicting_duplicates)
 shared_receipts = _job(audit.shared_receipts)
 unlinked_receipts = _job(audit.unlinked_receipts)
 down_payment_reconciliation = _job(audit.down_payment_reconciliation)
+unlinked_receipt_matches = _job(matching.unlinked_receipt_matches)
 
 # merchants and products
 account_loans = _job(portfolio.account_loans)
@@ -137,6 +149,9 @@ overall_collection_rate = _job(kpis.overall_collection_rate)
 first_payment_on_time = _job(kpis.first_payment_on_time)
 account_lifecycle = _job(lifecycle.account_lifecycle)
 days_to_unlock = _job(lifecycle.days_to_unlock)
+unlock_survival = _job(lifecycle.unlock_survival)
+account_history = _log_job(history.account_history, "account_changes", "account_history")
+accounts_as_of = _log_job(history.stored_accounts_as_of, "account_changes", "accounts_as_of")
 account_balance_as_of = _job(lifecycle.account_balance_as_of)
 vintage_collection_curve = _job(lifecycle.vintage_collection_curve)
 installment_settlement = _job(settlement.installment_settlement)

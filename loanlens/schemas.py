@@ -60,12 +60,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
 }
 
-# Logs that only streams read.
+# Logs, in the order in which their rows were written.
 RECEIPT_DELIVERIES = _schema(
     ("delivery_id", _L), ("received_when", _TS), ("receipt_id", _L), ("currency", _S), ("effective_when", _TS),
     ("type", _S), ("amount", _L),
 )
-LOGS: dict[str, T.StructType] = {"receipt_deliveries": RECEIPT_DELIVERIES}
+ACCOUNT_CHANGES = T.StructType([T.StructField("change_id", _L), T.StructField("modified_when", _TS), *ACCOUNTS.fields])
+LOGS: dict[str, T.StructType] = {"receipt_deliveries": RECEIPT_DELIVERIES, "account_changes": ACCOUNT_CHANGES}
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 

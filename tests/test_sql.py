@@ -9,7 +9,7 @@ import pytest
 import oracle
 from folders import data_dir, sf_dir
 from loanlens.book import LoanBook
-from loanlens.operators import arrears, audit, cashflow, kpis, lifecycle, portfolio, terms
+from loanlens.operators import arrears, audit, cashflow, kpis, lifecycle, matching, portfolio, terms
 from loanlens.plans import reports
 
 
@@ -20,7 +20,7 @@ def _odd() -> str:
 
 def _pairs():
     out = {}
-    for m in (audit, cashflow, portfolio, terms, kpis, lifecycle):
+    for m in (audit, cashflow, portfolio, terms, kpis, lifecycle, matching):
         for name in dir(m):
             if name.endswith("_SQL") and hasattr(m, name[:-4].lower()):
                 out[name[:-4].lower()] = (getattr(m, name[:-4].lower()), getattr(m, name))
