@@ -3,17 +3,19 @@
 Documents of poor quality go first. Lines that several documents repeat stay in one of
 them, then one document of each group of near copies stays, and documents with passages of
 the benchmark go. The last stage encodes what is left as tokens.
+
+Documents without a doc_id can't be told apart by the stages that drop documents as copies or
+for the benchmark, so they pass those. Rows that are repeated whole count as one document. A
+null or empty text has too few words for the quality rules.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import byte_bpe, phrase_index, quality, repeated_lines, similarity
-from loanlens.session import run_path
+from loanlens.session import cut_lineage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +31,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = similarity.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near copies, once, and those without doc_id."""
+    copies = similarity.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet``. Each stage's result is stored in
-    the shared folder, so a lost executor never sets the work back by more than a stage."""
-    docs, name = spark.read.parquet(f"{sf_dir}/documents.parquet"), uuid.uuid4().hex[:8]
-    for number, (_, stage) in enumerate(STAGES):
-        path = run_path(spark, f"corpus-{name}-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    the shared folder until the session ends, so a lost executor never sets the work back by
+    more than a stage."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, sf_dir))
     return docs

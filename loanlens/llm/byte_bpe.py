@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -32,7 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LETTERS, NUMBERS, SPACES = rb"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", rb"0-9\xb2\xb3\xb9\xbc-\xbe", rb"\t-\r \x85\xa0"
 LATIN_SPLIT = (rb" ?[%b]+|'(?:s|t|re|ve|m|ll|d)| ?[%b]+| ?[^%b]+|[%b]+(?![^%b])|[%b]+"
                % (LETTERS, NUMBERS, SPACES + LETTERS + NUMBERS, SPACES, SPACES, SPACES))
-MAX_REMEMBERED = 600_000  # pre-tokens a worker keeps, about 100 MB
+MAX_REMEMBERED = 200_000  # pre-tokens a task keeps, about 35 MB
+ROWS_AT_ONCE = 256
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -47,7 +49,10 @@ class Encoder:
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.rank = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        listed = [None] * (max(self.rank.values(), default=-1) + 1)
+        for token, rank in self.rank.items():
+            listed[rank] = token
+        self.token = pa.array(listed, pa.large_binary())
         tokens = list(self.rank)
         keys = np.array([xxhash.xxh3_64_intdigest(t) for t in tokens], dtype=np.uint64)
         self.index = PerfectHash.build(keys)
@@ -124,8 +129,14 @@ class Encoder:
         rows = np.diff(ends[np.cumsum([0, *map(len, split)])])
         return list_array(rows, pa.array(self.ids[place], pa.int32()))
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids or ()))
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of token ids stands for; none for a null list."""
+        tokens = self.token.take(lists.flatten())
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())])
+        rows = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[rows].astype(np.int32)), tokens.buffers()[2]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -143,9 +154,13 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(shared.value)
-        for texts in batches:
-            parts = [own.encode(part) for part in chunks(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        try:
+            for texts in batches:
+                parts = [own.encode(part) for part in chunks(texts)]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        finally:  # Spark keeps the Python process for tasks of other jobs
+            own.forget()
+            pa.default_memory_pool().release_unused()
 
     return ids(text)
 
@@ -160,6 +175,7 @@ def decode(spark: SparkSession, token_ids: Column, ranks: bytes) -> Column:
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(shared.value)
         for lists in batches:
-            yield pa.array([own.decode(x.as_py()) for x in lists], pa.binary())
+            parts = [own.decode(lists.slice(start, ROWS_AT_ONCE)) for start in range(0, len(lists), ROWS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return content(token_ids)
