@@ -175,10 +175,12 @@ def without_repeated_lines(docs: DataFrame, least: int = 10, documents: int = 2)
     two names are replaced. A null text is one
     empty line. Rows without doc_id stay as they are and don't count as documents."""
     dropped = repeated_lines(docs, least, documents).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left")
+    # Split before the join, so that a line is looked up by its place and not by splitting again.
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    joined = docs.select(*others, F.split("text", "\n", -1).alias("_parts")).join(dropped, F.col("doc_id") == F.col("_id"), "left")
+    n_lines = F.coalesce(F.size("_parts"), F.lit(1))
+    stay = F.array_except(F.sequence(F.lit(0), n_lines - 1), "_lines")
+    kept = F.when(F.col("_lines").isNull(), F.col("_parts")).otherwise(F.transform(stay, lambda i: F.get("_parts", i)))
     return joined.select(
-        *[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c]
-          for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_dropped"))
+        *[F.array_join(kept, "\n").alias("text") if c == "text" else c for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -96,6 +96,34 @@ def test_lines_stay_in_their_first_document(spark):
     assert rows[0].shard == "z"
 
 
+def test_very_many_shared_lines(spark):
+    lines = [f"shared line number {i}" for i in range(200_000)]
+    texts = ["\n".join(lines), "own line of two\n" + "\n".join(reversed(lines)) + "\n"]
+    rows = repeated_lines.without_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0]
+    assert (rows[1].text, rows[1].n_lines, rows[1].n_dropped) == ("own line of two\n", 200_002, 200_000)
+
+
+def expected_lines(texts, least=10, documents=2):
+    """Each text without the lines that an earlier one has, by a dictionary of all lines."""
+    strip = " \t\n\v\f\r"
+    key = lambda line: line.strip(strip).encode().lower().decode()
+    holders = collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    gone = lambda i, line: len(key(line)) >= least and len(holders[key(line)]) >= documents and min(holders[key(line)]) != i
+    return [None if t is None else "\n".join(x for x in t.split("\n") if not gone(i, x)) for i, t in enumerate(texts)]
+
+
+def test_lines_of_random_documents(spark):
+    pick = random.Random(8)
+    line = lambda: pick.choice(["", " ", "\t", "\xa0", "\x1c"]) + pick.choice(["Été à la plage", "short", "A LINE of some length", f"line {pick.randrange(30)} of many"]) + pick.choice(["", " \r", "\v"])
+    texts = [None, "", *("\n".join(line() for _ in range(pick.randrange(1, 12))) for _ in range(120))]
+    rows = repeated_lines.without_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == expected_lines(texts)
+
+
 def test_rare_lines_go_through_their_shards(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "COMMON_SHARE", 1)  # no line is common enough for the shard at hand
     monkeypatch.setattr(repeated_lines, "LINES_A_SHARD", 5)
