@@ -175,7 +175,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = cut_lineage(set_sizes(docs, size))
     held = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     total = held.agg(F.sum("n_shingles")).first()[0] or 1
-    bits = max(4, (total // SHINGLES_A_TASK).bit_length())
+    # At least 256 parts: then a list comes in about as many pieces for a small table as for a large one.
+    bits = max(8, (total // SHINGLES_A_TASK).bit_length())
 
     # A set is linked only if it shares one of its first n - percent * n + 1 shingles,
     # ordered by how many sets hold them; those that nobody shares come first.
