@@ -1,10 +1,10 @@
-"""Streaming ingest, deduplication, running collections, timeliness labels, closing
-days after a lateness allowance, and account upserts.
+"""Streaming ingest, deduplication, running collections, timeliness labels and closing
+days after a lateness allowance.
 
 Static tables (accounts, receipts, billings) are joined to each micro-batch as plain
 DataFrames (stream-static joins). Sinks are exactly-once: the Parquet file sink keeps
-a commit log beside the data, aggregates are kept in the state store and rewritten in
-full per batch, and upserts rewrite only the id buckets a batch touches.
+a commit log beside the data, and aggregates are kept in the state store and rewritten in
+full per batch.
 """
 
 from __future__ import annotations
@@ -20,25 +20,19 @@ from loanlens.book import LoanBook, account_copies, payment_receipts
 from loanlens.functions.expressions import base_amount, in_fiscal_years, month_name, month_start, valid_amount
 from loanlens.operators.kpis import payment_timeliness
 from loanlens.policy import DEFAULT_POLICY, Policy
-from loanlens.session import cut_lineage, table_exists
 from loanlens.sources.store import clean_blanks
 
-SOURCE_ORDER = ("_file_time", "_file", "_row")
-
 
 def read_landing(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of Parquet files of ``table`` with its declared schema. All
-    waiting files make one batch unless ``max_files_per_trigger`` limits them.
-    Adds the arrival order ``_file_time, _file, _row`` from the file metadata."""
+    waiting files make one batch unless ``max_files_per_trigger`` limits them."""
     reader = spark.readStream.schema((schemas.SCHEMAS | schemas.LOGS)[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    s = reader.parquet(source)
-    return s.select("*", F.col("_metadata.file_modification_time").alias("_file_time"),
-                    F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -58,7 +52,7 @@ def stream_receipts_ingest(spark: SparkSession, source: str, out: str, checkpoin
     s = read_landing(spark, "receipts", source, max_files_per_trigger)
     typed = clean_blanks(s, schemas.RECEIPTS).withColumn(
         "receipt_month", F.coalesce(F.date_format("effective_when", "yyyy-MM"), F.lit("none")))
-    _run(typed.writeStream.format("parquet").partitionBy("receipt_month").outputMode("append").option("path", out),
+    run_stream(typed.writeStream.format("parquet").partitionBy("receipt_month").outputMode("append").option("path", out),
          checkpoint)
     return spark.read.parquet(out).select(*schemas.RECEIPTS.names)
 
@@ -69,7 +63,7 @@ def stream_distinct_payments(spark: SparkSession, source: str, out: str, checkpo
     The seen rows live in the state store, hash-partitioned on the whole row."""
     s = read_landing(spark, "payments", source, max_files_per_trigger).select(*schemas.PAYMENTS.names)
     d = s.dropDuplicates(schemas.PAYMENTS.names)
-    _run(d.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    run_stream(d.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return spark.read.parquet(out).select(*schemas.PAYMENTS.names)
 
 
@@ -95,7 +89,7 @@ def stream_monthly_collections(spark: SparkSession, source: str, book: LoanBook,
     rows = _clean_payment_rows(_stream_book(book, s), policy)
     agg = rows.groupBy(month_start("effective_when").alias("month")).agg(
         F.sum(F.col("base_amount") * F.col("copies")).alias("monthly_collection"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    run_stream(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
     return spark.read.parquet(out).orderBy("month").select(
         F.year("month").alias("collection_year"), month_name("month").alias("collection_month"),
         "monthly_collection")
@@ -109,7 +103,7 @@ def daily_collections_stream(spark: SparkSession, source: str, book: LoanBook, o
     rows = _clean_payment_rows(_stream_book(book, s), policy)
     agg = rows.groupBy(F.to_date("effective_when").alias("day")).agg(
         F.sum(F.col("base_amount") * F.col("copies")).alias("collected"), F.sum("copies").alias("payments"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    run_stream(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
     return spark.read.parquet(out).select("day", "collected", "payments")
 
 
@@ -119,7 +113,7 @@ def stream_payment_timeliness(spark: SparkSession, source: str, book: LoanBook,
     does and append the labelled rows to a stored table."""
     s = read_landing(spark, "payments", source, max_files_per_trigger).select(*schemas.PAYMENTS.names)
     labelled = payment_timeliness(_stream_book(book, s), policy)
-    _run(labelled.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    run_stream(labelled.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return spark.read.parquet(out).select(
         "account_id", "first_installment_amount", "first_payment_date", "first_payment_status")
 
@@ -161,46 +155,7 @@ def late_receipts_watermark(spark: SparkSession, source: str, out: str, checkpoi
         "delivery_id", "receipt_id", "received_when", F.col("effective_when").alias("event_time"),
         F.to_date("effective_when").alias("day"),
         base_amount("amount", "currency", "effective_when", policy).cast("long").alias("base_amount"))
-    _run(r.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out, "receipts")), checkpoint)
+    run_stream(r.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out, "receipts")), checkpoint)
     status = F.when(F.col("late"), "late").when(F.col("closing").isNotNull(), "closed").otherwise("open")
     return judged_receipts(spark, out, allowance).groupBy("day", status.alias("status")).agg(
         F.sum("base_amount").alias("collected"), F.count(F.lit(1)).alias("payments"))
-
-
-# --- account upserts ----------------------------------------------------------------------
-
-UPSERT_BUCKETS = 16
-
-
-def _upsert_batch(path: str, buckets: int):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = (batch.where(F.col("id").isNotNull())
-                  .withColumn("_order", F.struct(*SOURCE_ORDER))
-                  .groupBy("id").agg(F.max_by(F.struct(*schemas.ACCOUNTS.names), "_order").alias("r"))
-                  .select("r.*")
-                  .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))))
-        newest = cut_lineage(newest)
-        touched = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = newest
-        if table_exists(spark, path):
-            current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-            kept = current.join(newest.select("id"), "id", "left_anti")
-            merged = cut_lineage(kept.select(*newest.columns).unionByName(newest))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-    return apply
-
-
-def account_upsert_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Apply a stream of account rows to a current-accounts table, one row per id,
-    the newest version winning. Newest means latest in arrival order (file time, file,
-    row). The table is bucketed by a hash of the id; each batch rewrites only the
-    buckets it touches (dynamic partition overwrite), so a batch costs in proportion to
-    its changes. Replaying a batch after a restart gives the same table."""
-    s = read_landing(spark, "accounts", source, max_files_per_trigger)
-    _run(s.writeStream.foreachBatch(_upsert_batch(out, buckets)), checkpoint)
-    return spark.read.parquet(out).select(*schemas.ACCOUNTS.names)

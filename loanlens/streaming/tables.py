@@ -8,12 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.book import LoanBook
+from loanlens.book import LoanBook, read_table
 from loanlens.session import run_path
-from loanlens.streaming import jobs
+from loanlens.streaming import accounts, alerts, jobs
 
 
-def _run(spark: SparkSession, folder: str, table: str, job: Callable[..., DataFrame], *book: LoanBook) -> DataFrame:
+def _run(spark: SparkSession, folder: str, table: str, job: Callable[..., DataFrame], *book: LoanBook | DataFrame) -> DataFrame:
     base = run_path(spark, job.__name__)
     # A pattern, since Spark only streams a plain path if it is a folder.
     return job(spark, f"{folder}/{table}.parquet*", *book, os.path.join(base, "out"), os.path.join(base, "checkpoint"))
@@ -44,7 +44,15 @@ def late_receipts_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "accounts", jobs.account_upsert_stream)
+    return _run(spark, folder, "account_changes", accounts.account_upsert_stream)
+
+
+def merchant_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "account_changes", accounts.merchant_sales_stream, read_table(spark, folder, "billings"))
+
+
+def missed_installment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "receipt_deliveries", alerts.missed_installment_alerts, LoanBook.from_parquet(spark, folder))
 
 
 # What the streams must hold once the whole table has been read, over the same
@@ -67,11 +75,3 @@ FROM payments p JOIN accounts a ON p.account_id = a.id JOIN receipts r ON p.rece
 WHERE r.amount >= 0 AND year(r.effective_when) IN (2022, 2023)
 GROUP BY 1
 """
-
-# The newest version of each account id is its last row in stored order.
-ACCOUNT_UPSERT_STREAM_SQL = """
-SELECT * EXCLUDE (rn, file_row_number) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_row_number DESC) AS rn
-  FROM read_parquet(getvariable('accounts_file'), file_row_number = true) WHERE id IS NOT NULL)
-WHERE rn = 1
-"""
