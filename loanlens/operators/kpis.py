@@ -289,10 +289,45 @@ def first_payment_on_time(book: LoanBook, as_of: dt.date | None = None,
     return j.select("account_id", "due_date", fpot_expr(as_of).alias("fpot"), *loan_cols)
 
 
-FIRST_PAYMENT_ON_TIME_SQL = f"""
+def price_effect_on_first_payment(book: LoanBook, as_of: dt.date | None = None,
+                                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``loans, groups, effect, std_error``: by how much the share of first payments on time
+    changes with 1,000 currency units of loan price, among loans of the same merchant and month
+    of registration (a regression with fixed effects).
+
+    A group only enters through the sums of its prices, outcomes and products. They are whole
+    numbers, so they are exact and a large merchant's loans are added up where they lie."""
+    as_of = as_of or policy.as_of
+    first = first_candidates(book, policy)
+    lo = loan_terms_base(book, "registration_date", "organization_id")
+    lo = lo.withColumn("due_date", F.date_add(F.to_date("registration_date"), F.col("dp_days")))
+    rows = lo.join(first, lo["account_id"] == first["c_account_id"], "left").select(
+        "organization_id", month_start("registration_date").alias("month"), F.col("price_unlock").cast("decimal(18,0)").alias("x"),
+        fpot_expr(as_of).cast("int").alias("y")).where(F.col("y").isNotNull())
+    groups = rows.groupBy("organization_id", "month").agg(
+        F.count("*").alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"), F.sum(F.col("x") * F.col("x")).alias("xx"),
+        F.sum(F.col("x") * F.col("y")).alias("xy"))
+
+    def within(product: str, a: str, b: str) -> F.Column:
+        """The sum of products of deviations from the group's means, times n."""
+        whole = lambda c: F.col(c).cast("decimal(38,0)")
+        return F.sum((whole("n") * whole(product) - whole(a) * whole(b)).cast("double") / F.col("n"))
+
+    sums = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("loans"), F.count("*").alias("groups"), (within("xx", "x", "x") / 1e6).alias("uu"),
+                      (within("xy", "x", "y") / 1e3).alias("uv"), within("y", "y", "y").alias("vv"))
+    effect = F.when(F.col("uu") > 0, F.col("uv") / F.col("uu"))
+    freedom = F.col("loans") - F.col("groups") - 1
+    rest = F.greatest(F.col("vv") - effect * F.col("uv"), F.lit(0.0))
+    return sums.select("loans", "groups", effect.alias("effect"),
+                       F.when((freedom > 0) & (F.col("uu") > 0), F.sqrt(rest / (freedom * F.col("uu")))).alias("std_error"))
+
+
+def _first_payment_sql(more: str = "") -> str:
+    return f"""
 WITH lo AS (
   SELECT a.id AS account_id, CAST(CAST(a.registration_date AS DATE) + {days_sql('b.down_payment_period')} AS DATE) AS due_date,
-         {days_sql('a.nominal_term')} AS t, b.price_unlock AS price
+         {days_sql('a.nominal_term')} AS t, b.price_unlock AS price,
+         a.organization_id AS merchant_id, a.registration_date
   FROM accounts a JOIN billings b ON a.billing_id = b.id),
 cp AS ({CLEAN_PAYMENTS_SQL}),
 firsts AS (
@@ -303,10 +338,24 @@ firsts AS (
 SELECT lo.account_id, lo.due_date,
   CASE WHEN lo.due_date IS NULL OR lo.t IS NULL OR lo.price IS NULL OR lo.t = 0 OR lo.due_date > DATE '2023-08-31' THEN NULL
        WHEN f.account_id IS NULL THEN false
-       ELSE f.effective_date <= lo.due_date AND f.base_amount * lo.t >= lo.price END AS fpot
+       ELSE f.effective_date <= lo.due_date AND f.base_amount * lo.t >= lo.price END AS fpot{more}
 FROM lo LEFT JOIN firsts f ON lo.account_id = f.account_id
 """
 
+
+FIRST_PAYMENT_ON_TIME_SQL = _first_payment_sql()
+
+PRICE_EFFECT_ON_FIRST_PAYMENT_SQL = f"""
+WITH l AS (SELECT merchant_id, date_trunc('month', registration_date) AS month, price / 1000 AS x, CAST(fpot AS INTEGER) AS y
+           FROM ({_first_payment_sql(", lo.merchant_id, lo.registration_date, lo.price")}) WHERE fpot IS NOT NULL),
+d AS (SELECT x - avg(x) OVER w AS u, y - avg(y) OVER w AS v FROM l WINDOW w AS (PARTITION BY merchant_id, month)),
+e AS (SELECT sum(u * v) / sum(u * u) AS effect, sum(u * u) AS uu FROM d),
+n AS (SELECT count(*) AS loans, (SELECT count(*) FROM (SELECT DISTINCT merchant_id, month FROM l)) AS groups FROM l)
+SELECT n.loans, n.groups, e.effect,
+       sqrt((SELECT sum((v - e.effect * u) ** 2) FROM d) / ((n.loans - n.groups - 1) * e.uu)) AS std_error
+FROM n, e
+"""
+
 OVERALL_COLLECTION_RATE_SQL = f"""
 WITH lo AS (
   SELECT a.id AS account_id, CAST(a.registration_date AS DATE) AS r, b.price_unlock AS price,

@@ -21,6 +21,7 @@ from loanlens.operators import (
     arrears,
     audit,
     cashflow,
+    cube,
     forecast,
     graph,
     history,
@@ -33,7 +34,7 @@ from loanlens.operators import (
     sketches,
     terms,
 )
-from loanlens.plans import consistent, dedup, reports
+from loanlens.plans import consistent, dedup, reports, statements
 from loanlens.session import output_path
 from loanlens.sources import delimited, store
 
@@ -104,6 +105,7 @@ top_merchants_by_loans = _job(portfolio.top_merchants_by_loans)
 group_performance = _job(portfolio.group_performance)
 product_performance = _job(portfolio.product_performance)
 price_profile = _job(portfolio.price_profile)
+portfolio_cube = _job(cube.portfolio_cube)
 merchant_concentration = _job(portfolio.merchant_concentration)
 merchant_monthly_ranking = _job(portfolio.merchant_monthly_ranking)
 top_accounts_per_merchant = _job(portfolio.top_accounts_per_merchant)
@@ -133,6 +135,7 @@ loan_terms_table = _job(reports.loan_terms_table, "loan_terms")
 installment_schedule_table = _job(reports.installment_schedule_table, "installment_schedule")
 cash_flow_report = _job(reports.cash_flow_report, "cash_flow")
 monthly_dashboard = _job(reports.monthly_dashboard, "monthly_dashboard")
+merchant_statements = _job(statements.merchant_statements, "merchant_statements")
 loan_fact_table = _job(reports.loan_fact_table, "loan_facts")
 data_quality_audit = _job(reports.data_quality_audit, "data_quality")
 ingest_loan_book = _job(store.ingest_loan_book, "typed_book")
@@ -147,6 +150,7 @@ timeliness_share = _job(kpis.timeliness_share)
 upfront_matched_collection_rate = _job(kpis.upfront_matched_collection_rate)
 overall_collection_rate = _job(kpis.overall_collection_rate)
 first_payment_on_time = _job(kpis.first_payment_on_time)
+price_effect_on_first_payment = _job(kpis.price_effect_on_first_payment)
 account_lifecycle = _job(lifecycle.account_lifecycle)
 days_to_unlock = _job(lifecycle.days_to_unlock)
 unlock_survival = _job(lifecycle.unlock_survival)
