@@ -26,8 +26,10 @@ from loanlens.operators import (
     graph,
     history,
     kpis,
+    levels,
     lifecycle,
     matching,
+    names,
     portfolio,
     risk,
     settlement,
@@ -105,6 +107,8 @@ top_merchants_by_loans = _job(portfolio.top_merchants_by_loans)
 group_performance = _job(portfolio.group_performance)
 product_performance = _job(portfolio.product_performance)
 price_profile = _job(portfolio.price_profile)
+merchant_name_matches = _job(names.merchant_name_matches)
+sales_change_points = _job(levels.sales_change_points)
 portfolio_cube = _job(cube.portfolio_cube)
 merchant_concentration = _job(portfolio.merchant_concentration)
 merchant_monthly_ranking = _job(portfolio.merchant_monthly_ranking)
