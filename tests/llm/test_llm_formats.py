@@ -66,6 +66,24 @@ def test_names_and_open_heads_never_hide_the_main_text(spark):
     assert main_texts(spark, [post.format(i, "social" if i == 3 else "news") for i in range(4)]) == [f"Post {i}" for i in range(4)]
 
 
+def test_shared_headings_and_names_with_other_words_stay(spark):
+    page = ("<article><h1>Title {0}</h1><h2>Summary</h2><p>Short {0}<h2>Method</h2><p>Long {0}<div>Figure</div><section class='related-work'>Others {0}</section>"
+            "<section class='social-history'>Once {0}</section><div class=share-buttons>Share {0}</div><div>Terms apply</div></article><div class=comment-list>Nice {0}</div>")
+    assert main_texts(spark, [page.format(i) for i in range(6)]) == [
+        f"Title {i} Summary Short {i} Method Long {i} Figure Others {i} Once {i}" for i in range(6)]
+
+
+def test_a_text_that_pages_happen_to_share_is_no_template(spark):
+    page = "<div class=x><p>Site</p></div><section><p>{0}</p></section><div>End</div>"
+    texts = ["Sold out"] * 10 + ["Other"]
+    assert main_texts(spark, [page.format(x) for x in texts]) == texts
+
+
+def test_deeply_nested_pages(spark):
+    deep = "<div>" * 50_000 + "Inside" + "</div>" * 49_999 + "<div class=ad>" * 50_000 + "Advert"
+    assert main_texts(spark, [deep, "<section>" * 50_000 + "Open", "</div>" * 50_000 + "Closed"]) == ["Inside", "Open", "Closed"]
+
+
 def test_templates_do_not_grow_with_the_host(spark):
     rows = spark.range(300).selectExpr("'http://a.example/' url", "concat('<div class=sidebar id=', translate(id, '0123456789', 'abcdefghij'), '>Text ', id) html")
     assert len(page_text.templates(page_text.count_tokens(rows)).first().template) < 5
