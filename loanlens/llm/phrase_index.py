@@ -9,6 +9,7 @@ other terms confirm, rarest first.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,8 +27,8 @@ from loanlens.session import cut_lineage
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER_ASCII)
 PHRASES_AT_ONCE = 100_000
 
-SEGMENTS = "documents array<long>, lengths array<int>, terms array<string>, held array<int>, positions binary"
-MATCHES = "doc_id long, n_words long, matches array<struct<item_id: string, start: int, length: int>>"
+SEGMENTS = "segment long, documents array<long>, lengths array<int>, terms array<string>, held array<int>, positions binary"
+MATCHES = "segment long, place int, doc_id long, n_words long, matches array<struct<item_id: string, start: int, length: int>>"
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -44,11 +45,11 @@ def build_index(docs: DataFrame) -> DataFrame:
                 positions = np.argsort(number, kind="stable").astype(np.int32)
                 held = np.bincount(number, minlength=len(coded.dictionary)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    list_array([len(part)], batch["doc_id"].slice(done, len(part))),
+                    pa.array([secrets.randbits(63)], pa.int64()), list_array([len(part)], batch["doc_id"].slice(done, len(part))),
                     list_array([len(part)], pa.array(lengths, pa.int32())),
                     list_array([len(held)], coded.dictionary.cast(pa.string())),
                     list_array([len(held)], pa.array(held)), pa.array([positions.tobytes()], pa.binary()),
-                ], ["documents", "lengths", "terms", "held", "positions"])
+                ], ["segment", "documents", "lengths", "terms", "held", "positions"])
                 done += len(part)
 
     return cut_lineage(docs.select("doc_id", "text").mapInArrow(segments, SEGMENTS))
@@ -113,7 +114,7 @@ class Segment:
 
 
 def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every document's word count and the phrases it holds: ``doc_id, n_words, matches``
+    """Each indexed row's word count and the phrases it holds: ``doc_id, n_words, matches``
     (``item_id``, first word and length in words, counted from the document's start).
 
     ``phrases`` has ``item_id`` and ``words``. With ``slop`` 0 the words must follow each
@@ -142,18 +143,19 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
                     matches = pa.StructArray.from_arrays([
                         items.take(pa.array(found)), pa.array(inside, pa.int32()), pa.array(sizes[found], pa.int32()),
                     ], ["item_id", "start", "length"])
+                    places = pa.array(np.arange(len(segment.lengths)), pa.int32())
                     yield pa.RecordBatch.from_arrays([
-                        segment.documents, pa.array(segment.lengths, pa.int64()),
+                        pa.array([batch["segment"][row].as_py()] * len(places), pa.int64()), places, segment.documents, pa.array(segment.lengths, pa.int64()),
                         list_array(np.bincount(document, minlength=len(segment.lengths)), matches),
-                    ], ["doc_id", "n_words", "matches"])
+                    ], ["segment", "place", "doc_id", "n_words", "matches"])
 
         return index.mapInArrow(find, MATCHES)
 
-    results = [one_block(i) for i in range(blocks)]
-    if blocks == 1:
-        return results[0]
-    return reduce(DataFrame.union, results).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    found = reduce(DataFrame.union, [one_block(i) for i in range(blocks)])
+    if blocks > 1:  # each block has a row for every document
+        found = found.groupBy("segment", "place").agg(
+            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return found.select("doc_id", "n_words", "matches")
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:

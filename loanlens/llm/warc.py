@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import cut_lineage, stage_path
+from loanlens.session import cut_lineage, stage_path, table_exists
 
 DICTIONARY_FRAME = 0x184D2A5D  # the skippable frame that archives use for dictionaries
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
@@ -50,6 +50,9 @@ def record_of(page_id: int, url: str | None, payload: bytes, refers_to: int | No
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+FINISHED = "_finished"  # the list of archives, in a folder that Spark's readers pass over
+
+
 def first_frame(samples: list[bytes]) -> tuple[bytes, zstandard.ZstdCompressor]:
     """The dictionary's frame and a compressor that uses it. Too few or too uniform samples
     give no dictionary; such an archive starts with its first record."""
@@ -62,10 +65,11 @@ def first_frame(samples: list[bytes]) -> tuple[bytes, zstandard.ZstdCompressor]:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` for pages whose html equals that of a page with a larger id."""
-    digests = pages.where("page_id IS NOT NULL").select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    """``page_id, digest, refers_to`` for pages whose html, told by its ``digest``, equals that
+    of a page with a larger id."""
+    digests = pages.select("page_id", "digest")
     last = cut_lineage(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return digests.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(last, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z") -> int:
@@ -73,14 +77,18 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     archives in ``folder``, which all executors reach, and return how many records there
     are. Of pages with equal html the one with the largest ``page_id`` is the response and
     the others revisit it. A null html is an empty payload; rows without page_id are left
-    out. A task that runs again replaces its own files."""
-    marked = pages.where("page_id IS NOT NULL").select("page_id", "url", "html").join(cut_lineage(revisits(pages)).distinct(), "page_id", "left")
+    out, and repeated ones get a record each.
+
+    The archives of finished tasks are listed in a table beside them. What a task left behind
+    that failed, or an earlier run in the same folder, is in no list and never read."""
+    pages = pages.where("page_id IS NOT NULL").select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    marked = pages.join(cut_lineage(revisits(pages)), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         rows = (row for batch in batches for row in zip(*(batch[x].to_pylist() for x in ("page_id", "url", "html", "refers_to"))))
-        number, written, ahead = 0, 0, next(rows, None)
+        number, archives, ahead = 0, [], next(rows, None)
         while ahead is not None:
             first = [ahead]
             for row in rows:
@@ -88,8 +96,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                 if len(first) == SAMPLES:
                     break
             head, compressor = first_frame([(x[2] or "").encode()[:8192] for x in first])
-            name = f"{base}/part-{part:05d}-{number:04d}.warc.zst"
-            with store.open_output_stream(f"{name}.{attempt}") as out:
+            name, written = f"part-{part:05d}-{number:04d}-{attempt}.warc.zst", 0
+            with store.open_output_stream(f"{base}/{name}", compression=None) as out:
                 out.write(head)
                 for row in first:
                     out.write(compressor.compress(record_of(row[0], row[1], (row[2] or "").encode(), row[3], date)))
@@ -98,11 +106,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                 while ahead is not None and out.tell() < ARCHIVE_BYTES:
                     out.write(compressor.compress(record_of(ahead[0], ahead[1], (ahead[2] or "").encode(), ahead[3], date)))
                     written, ahead = written + 1, next(rows, None)
-            store.move(f"{name}.{attempt}", name)
+            archives.append((name, written))
             number += 1
-        yield pa.RecordBatch.from_arrays([pa.array([written], pa.int64())], ["records"])
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in archives], pa.string()), pa.array([x[1] for x in archives], pa.int64())], ["archive", "records"])
 
-    return marked.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
+    marked.mapInArrow(write, "archive string, records long").write.mode("overwrite").parquet(f"{folder}/{FINISHED}")
+    return pages.sparkSession.read.parquet(f"{folder}/{FINISHED}").agg(F.sum("records")).first()[0] or 0
 
 
 def frames(content: bytes) -> Iterator[bytes]:
@@ -155,7 +164,8 @@ def parsed(record: bytes) -> dict[str, object]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the ``.warc.zst`` archives in ``folder``. A revisit has no payload
+    """Every record of the ``.warc.zst`` archives in ``folder``, or of those that
+    ``write_archives`` finished, if it wrote them. A revisit has no payload
     but the digest and length of the one that it refers to. A record with missing headers
     or wrong lengths keeps its row, with ``error``; so does an archive that can't be
     decoded any further."""
@@ -179,6 +189,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+    if table_exists(spark, f"{folder}/{FINISHED}"):
+        finished = spark.read.parquet(f"{folder}/{FINISHED}").select("archive")
+        files = files.join(finished, F.element_at(F.split("path", "/"), -1) == F.col("archive"), "left_semi")
     return files.select("content").mapInArrow(read, RECORDS)
 
 

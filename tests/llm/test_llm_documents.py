@@ -1,7 +1,9 @@
 """Operators on documents against brute force, over small rows made up for these tests."""
 
 import collections
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +144,29 @@ def test_phrases(spark, monkeypatch):
         (14, 12, ["a", "b"]), (4, 0, []), (2, 0, []), (2, 0, []), (0, 0, []), (0, 0, []), (2, 2, ["c"]), (7, 0, [])]
 
 
+@pytest.mark.parametrize("at_once", [phrase_index.PHRASES_AT_ONCE, 20])
+def test_passages_of_random_documents(spark, monkeypatch, at_once):
+    monkeypatch.setattr(phrase_index, "PHRASES_AT_ONCE", at_once)
+    pick, length = random.Random(9), 4
+    text = lambda n: "".join(pick.choice(["a", "B", "c1", "é"]) + pick.choice([" ", ", ", "-", "\n"]) for _ in range(n))
+    docs, items = [text(pick.randrange(40)) for _ in range(60)] + [None], [text(pick.randrange(1, 9)) for _ in range(25)]
+    words = lambda x: re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", lowered(x).decode())
+    expected = []
+    for own in map(words, docs):
+        hit, having = set(), set()
+        for i, item in enumerate(map(words, items)):
+            for window in [item[j:j + length] for j in range(max(1, len(item) - length + 1))]:
+                for start in range(len(own) - len(window) + 1):
+                    if own[start:start + len(window)] == window:
+                        hit.update(range(start, start + len(window)))
+                        having.add(f"i{i}")
+        expected.append((len(own), len(hit), sorted(having)))
+    # All rows share a doc_id: each keeps a row of its own.
+    rows = spark.createDataFrame([(1, x) for x in docs], "doc_id long, text string")
+    found = phrase_index.contamination(rows, spark.createDataFrame([(f"i{i}", x) for i, x in enumerate(items)], "item_id string, text string"), length)
+    assert sorted((r.n_words, r.n_hit, r["items"]) for r in found.collect()) == sorted(expected)
+
+
 def test_phrases_nearby(spark):
     index = phrase_index.build_index(frame(spark, ["one x two three", "one two", "three", "one x x x two three"]))
     phrases = spark.createDataFrame([("p", ["one", "two", "three"])], "item_id string, words array<string>")
@@ -163,6 +188,29 @@ def test_quality(spark):
     assert quality.quality(frame(spark, texts)).where("kept").count() == 1
 
 
+def test_measures_of_random_documents(spark):
+    pick = random.Random(10)
+    texts = [None, "", "a b c a b c", *("".join(pick.choice(["ab", "É$", "x|y", "##"]) + pick.choice([" ", "  ", "\n", "\t", "\xa0"]) for _ in range(pick.randrange(90))) for _ in range(80))]
+    for text, row in zip(texts, quality.quality(frame(spark, texts)).orderBy("doc_id").collect()):
+        words = re.findall("[^\\x20\\x09-\\x0D]+", text or "")
+        windows = collections.Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        lines = [x for x in (text or "").split("\n") if re.search("[^\\x20\\x09-\\x0D]", x)]
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated), failed)
+
+
+def test_base_scores_are_word_frequencies(spark):
+    texts = [prose(i, 20) for i in range(30)] + [None, "new words here"]
+    tokens = lambda text: [*lowered(text).split(), None]
+    counts = collections.Counter(x for text in texts[:20] for x in tokens(text))
+    share = lambda x: math.log10((counts[x] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
+    for text, row in zip(texts, class_model.score(frame(spark, texts), class_model.train(frame(spark, texts[:20]))).orderBy("doc_id").collect()):
+        assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(x in counts for x in tokens(text)))
+        assert abs(row.base_score - sum(map(share, tokens(text)))) < 1e-9
+
+
 def test_class_model_beats_word_frequencies(spark):
     words = {"l": "la le de un que est".split(), "e": "the of and to is was".split()}
     texts = [" ".join(random.Random(i).choices(words["le"[i % 2]], k=40)) for i in range(200)]

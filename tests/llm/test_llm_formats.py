@@ -116,3 +116,14 @@ def test_preferences(spark):
     assert rows[0].prompt == "<|user|>\nHi<|end|>\n<|assistant|>\nHello<|end|>\n<|user|>\nHi<|end|>\n"
     assert [tuple(x) for x in rows[0].rejected_completion] == [("<|assistant|>\n", False), ("No<|end|>\n", True)]
     assert rows[1].chosen_completion == [] and rows[2].prompt == ""
+
+
+def test_archives_of_failed_tasks_are_not_read(spark, tmp_path):
+    rows = spark.createDataFrame([(i, None, f"<p>page {i}") for i in range(40)] + [(3, None, "<p>page 4")], "page_id long, url string, html string")
+    folder = str(tmp_path)
+    warc.write_archives(rows, folder)
+    left = next(x for x in tmp_path.iterdir() if x.name.endswith(".warc.zst"))
+    (tmp_path / "part-00000-0009-77.warc.zst").write_bytes(left.read_bytes())  # a copy, as a task leaves that is lost after writing it
+    found = [(int(r.record_id[10:-1]), r.record_type) for r in warc.read_archives(spark, folder).collect()]
+    # Page 3 is stored twice, the second time with the html of page 4.
+    assert sorted(found) == sorted([(i, "response") for i in range(40)] + [(3, "revisit")])
