@@ -23,7 +23,7 @@ from loanlens.llm.perfect_hash import mix
 from loanlens.llm.words import shingle_sets
 from loanlens.session import cut_lineage
 
-SHINGLES_A_TASK = 1 << 21
+SHINGLES_A_TASK = 1 << 20
 LEAF = 16  # sets below the lowest node of a signature tree
 SIGNATURE_BITS = 4096
 
