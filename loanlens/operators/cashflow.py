@@ -109,8 +109,11 @@ def collections_by_month(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> Dat
 def monthly_collections(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``collection_year, collection_month, monthly_collection`` for fiscal-year
     receipts with valid amounts, in date order."""
-    m = collections_by_month(book, policy)
-    return m.orderBy("month").select(
+    return dated_collections(collections_by_month(book, policy))
+
+
+def dated_collections(by_month: DataFrame) -> DataFrame:
+    return by_month.orderBy("month").select(
         F.year("month").alias("collection_year"), month_name("month").alias("collection_month"),
         F.col("collected").alias("monthly_collection"))
 
@@ -144,8 +147,11 @@ def disbursements_by_month(book: LoanBook) -> DataFrame:
 def monthly_disbursements(book: LoanBook) -> DataFrame:
     """``disbursed_month, disbursed_year, monthly_disbursement`` by sale month, in
     date order with the undated group last."""
-    m = disbursements_by_month(book)
-    return m.orderBy(F.col("month").asc_nulls_last()).select(
+    return dated_disbursements(disbursements_by_month(book))
+
+
+def dated_disbursements(by_month: DataFrame) -> DataFrame:
+    return by_month.orderBy(F.col("month").asc_nulls_last()).select(
         month_name("month").alias("disbursed_month"), F.year("month").alias("disbursed_year"),
         F.col("disbursed").alias("monthly_disbursement"))
 
@@ -163,9 +169,12 @@ def monthly_cash_flow(book: LoanBook, policy: Policy = DEFAULT_POLICY) -> DataFr
     """Every disbursement month beside that month's clean collections (null when
     none); collection-only months are left out. Both sides are month aggregates, so
     the final join is tiny."""
-    d = disbursements_by_month(book)
-    c = collections_by_month(book, policy).withColumnRenamed("month", "c_month")
-    j = d.join(c, d["month"] == c["c_month"], "left")
+    return side_by_side(disbursements_by_month(book), collections_by_month(book, policy))
+
+
+def side_by_side(disbursements: DataFrame, collections: DataFrame) -> DataFrame:
+    c = collections.withColumnRenamed("month", "c_month")
+    j = disbursements.join(c, disbursements["month"] == c["c_month"], "left")
     return j.orderBy(F.col("month").asc_nulls_last()).select(
         month_name("month").alias("disbursed_month"), F.year("month").alias("disbursed_year"),
         F.col("disbursed").alias("monthly_disbursement"),

@@ -66,14 +66,18 @@ def device_days(book: LoanBook, as_of: dt.date | None = None, policy: Policy = D
         (F.col("registered") <= lit_date(as_of)) & (F.col("price_unlock") > 0) & (F.col("term_days") > 0)
         & F.col("dp_days").isNotNull())
     terms = ["account_id", "term_days", "price_unlock"]
-    payments = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy)
-    bought = F.expr("CAST(base_amount AS DECIMAL(20, 0)) * term_days div price_unlock")
+    # Each payment buys whole days, so payments can't be added up before they meet the loan's
+    # terms; but equal amounts of a day can be counted, which leaves few rows of a large account.
+    down = F.coalesce("is_down_payment", F.lit(False)).alias("down")
+    payments = payment_receipts(book, valid_amount("amount") & in_fiscal_years("effective_when", policy), policy).where(
+        F.to_date("effective_when") <= lit_date(as_of)).groupBy(
+        "account_id", F.to_date("effective_when").alias("day"), "base_amount", down).agg(F.count("*").alias("times"))
+    bought = F.expr("CAST(base_amount AS DECIMAL(20, 0)) * term_days div price_unlock") * F.col("times")
     days = (
-        payments.withColumn("day", F.to_date("effective_when")).where(F.col("day") <= lit_date(as_of))
-        .join(loans.select(terms).distinct(), "account_id")
+        payments.join(loans.select(terms).distinct(), "account_id")
         .groupBy(*terms, "day")
-        .agg(F.sum("base_amount").alias("paid"),
-             F.sum(F.when(F.coalesce("is_down_payment", F.lit(False)), 0).otherwise(bought)).alias("bought"))
+        .agg(F.sum(F.col("base_amount") * F.col("times")).alias("paid"),
+             F.sum(F.when(F.col("down"), 0).otherwise(bought)).alias("bought"))
         .groupBy(*terms).agg(F.sort_array(F.collect_list(F.struct("day", "paid", "bought"))).alias("days"))
     )
     no_days = F.array().cast("array<struct<day: date, paid: bigint, bought: bigint>>")

@@ -2,9 +2,9 @@
 
 An id is clean when it is non-null and all its rows are identical; its single version
 goes to the keyed table. Rows of null or conflicting ids go to quarantine unchanged,
-tagged with their table name. Merging into an existing keyed table only inserts ids it
-does not hold yet, so rerunning on the same input, or merging it again, changes
-nothing.
+tagged with their table name. Merging into an existing keyed table inserts ids it does
+not hold yet and takes out those that have become conflicting, so an id is never in both
+places. Rerunning on the same input, or merging it again, changes nothing.
 """
 
 from __future__ import annotations
@@ -35,12 +35,13 @@ def split_versions(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return keyed, quarantined, counts
 
 
-def merge_by_id(spark: SparkSession, new: DataFrame, path: str) -> DataFrame:
-    """Insert rows of ``new`` whose id the keyed table at ``path`` does not hold. The
+def merge_by_id(spark: SparkSession, new: DataFrame, conflicting: DataFrame, path: str) -> DataFrame:
+    """Insert rows of ``new`` whose id the keyed table at ``path`` does not hold, and take
+    out its rows with an id in ``conflicting``. The
     merged result is checkpointed before the table is replaced, so the write never
     reads the files it overwrites."""
     if table_exists(spark, path):
-        current = spark.read.schema(new.schema).parquet(path)
+        current = spark.read.schema(new.schema).parquet(path).join(conflicting.select("id"), "id", "left_anti").select(new.columns)
         merged = current.unionByName(new.join(current.select("id"), "id", "left_anti"))
         merged = cut_lineage(merged)
     else:
@@ -59,7 +60,7 @@ def dedup_loan_book(book: LoanBook, out: str) -> DataFrame:
         df = book.table(name)
         keyed, quarantined, counts = split_versions(df)
         keyed = keyed.select(*df.columns)
-        merge_by_id(spark, keyed, os.path.join(out, "keyed", name))
+        merge_by_id(spark, keyed, counts.where("versions > 1"), os.path.join(out, "keyed", name))
         qpath = os.path.join(out, "quarantine", name)
         quarantined.select(F.lit(name).alias("table_name"), *df.columns).write.mode("overwrite").parquet(qpath)
         frames.append(spark.range(1).select(

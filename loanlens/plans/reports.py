@@ -23,10 +23,12 @@ from loanlens.operators.cashflow import (
     MONTHLY_COLLECTIONS_SQL,
     MONTHLY_DISBURSEMENTS_SQL,
     collections_by_month,
+    dated_collections,
+    dated_disbursements,
     disbursements_by_month,
-    monthly_cash_flow,
     monthly_collections,
     monthly_disbursements,
+    side_by_side,
 )
 from loanlens.operators.kpis import (
     ACCOUNT_MONEY_SQL,
@@ -217,19 +219,21 @@ def loan_terms_table(book: LoanBook, out: str, policy: Policy = DEFAULT_POLICY)
 
 
 def clean_payments_table(book: LoanBook, out: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Store the clean payments partitioned by receipt month and return them."""
+    """Store the clean payments partitioned by receipt month and return them. Rows of a month
+    are gathered first, so no task writes a file for each month."""
     cp = clean_payments(book, policy).withColumn("receipt_month", F.date_format("effective_date", "yyyy-MM"))
     cols = ["payment_id", "account_id", "receipt_id", "effective_date", "base_amount", "is_down_payment"]
-    cp.write.mode("overwrite").partitionBy("receipt_month").parquet(out)
+    cp.hint("rebalance", "receipt_month").write.mode("overwrite").partitionBy("receipt_month").parquet(out)
     return book.accounts.sparkSession.read.schema(cp.schema).parquet(out).select(*cols)
 
 
 def cash_flow_report(book: LoanBook, out: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Store monthly collections, monthly disbursements and their comparison; return
-    the comparison."""
-    _store(monthly_collections(book, policy), os.path.join(out, "monthly_collections"))
-    _store(monthly_disbursements(book), os.path.join(out, "monthly_disbursements"))
-    return _store(monthly_cash_flow(book, policy), os.path.join(out, "monthly_cash_flow"))
+    the comparison. Loans and payments are summed per month once for all three."""
+    collected, disbursed = cut_lineage(collections_by_month(book, policy)), cut_lineage(disbursements_by_month(book))
+    _store(dated_collections(collected), os.path.join(out, "monthly_collections"))
+    _store(dated_disbursements(disbursed), os.path.join(out, "monthly_disbursements"))
+    return _store(side_by_side(disbursed, collected), os.path.join(out, "monthly_cash_flow"))
 
 
 def installment_schedule_table(book: LoanBook, out: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

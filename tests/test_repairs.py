@@ -12,7 +12,7 @@ from loanlens.book import LoanBook
 from loanlens.functions.expressions import year_range
 from loanlens.operators import portfolio
 from loanlens.plans import dedup, reports
-from loanlens.streaming import jobs
+from loanlens.streaming import accounts
 
 
 @pytest.fixture
@@ -47,14 +47,14 @@ def test_year_bounds_do_not_depend_on_the_process_zone(spark, monkeypatch):
 
 def test_failed_merge_leaves_the_stored_accounts(spark, book_small, tmp_path):
     path = str(tmp_path / "accounts")
-    rows = book_small.accounts.where("id IN (8, 9)").withColumns({c: F.lit(1) for c in jobs.SOURCE_ORDER})
-    jobs._upsert_batch(path, 4)(rows, 0)
+    rows = book_small.accounts.where("id IN (8, 9)").select(F.lit(1).cast("long").alias("change_id"), F.col("created_when").alias("modified_when"), "*")
+    accounts.apply_changes(rows, 0, str(tmp_path))
     before = sorted(os.listdir(path))
     for folder in before:  # damage one stored file, so that the merge can't read it
-        if folder.startswith("bucket="):
+        if folder.startswith("id_range="):
             file = next(x for x in os.listdir(os.path.join(path, folder)) if x.startswith("part-"))
             with open(os.path.join(path, folder, file), "r+b") as f:
                 f.truncate(10)
     with pytest.raises(Exception):
-        jobs._upsert_batch(path, 4)(rows, 1)
-    assert sorted(os.listdir(path)) == before
+        accounts.apply_changes(rows, 1, str(tmp_path))
+    assert sorted(os.listdir(path)) == before and len(before) > 1

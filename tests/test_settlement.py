@@ -4,6 +4,7 @@ import datetime as dt
 
 import oracle
 from folders import sf_dir
+from golden import golden_book
 from loanlens.book import LoanBook, loan_terms_base, payment_receipts
 from loanlens.operators import settlement
 
@@ -49,3 +50,12 @@ def test_installment_settlement_matches_sql(spark):
     folder = sf_dir("sf0.001")
     oracle.assert_same(settlement.installment_settlement(LoanBook.from_parquet(spark, folder)), oracle.duck(folder),
                        settlement.INSTALLMENT_SETTLEMENT_SQL)
+
+
+def test_equal_payments_of_a_day_are_counted_before_they_meet_the_loans(spark):
+    plan = settlement.device_days(golden_book(spark))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    top = next(i for i, line in enumerate(plan) if "Aggregate" in line and "AS times" in line)
+    end = next((i for i in range(top + 1, len(plan)) if depth(plan[i]) <= depth(plan[top])), len(plan))
+    joins = [line for line in plan[top:end] if "Join" in line]
+    assert len(joins) == 1 and "receipt_id" in joins[0]  # below the count, only payments and receipts meet

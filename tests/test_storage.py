@@ -77,3 +77,12 @@ def test_dedup_and_merge_again(spark):
     assert first == again
     assert first["accounts"] == (6, 3, 1, 2)
     assert first["payments"] == (13, 12, 0, 1)
+
+
+def test_an_id_that_becomes_conflicting_leaves_the_keyed_table(spark, tmp_path):
+    rows = tables()
+    dedup.dedup_loan_book(book_from(spark, rows), str(tmp_path)).collect()
+    changed = (*rows["accounts"][0][:8], 3, *rows["accounts"][0][9:])
+    dedup.dedup_loan_book(book_from(spark, rows | {"accounts": rows["accounts"] + [changed]}), str(tmp_path)).collect()
+    ids = lambda kind: sorted(r.id for r in spark.read.parquet(str(tmp_path / kind / "accounts")).collect())
+    assert (ids("keyed"), ids("quarantine")) == ([2, 3, 4], [1, 1])
