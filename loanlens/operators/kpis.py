@@ -213,19 +213,21 @@ def _money_by_month(book: LoanBook, as_of: dt.date, policy: Policy) -> DataFrame
     lo = _dated_loans(book).where(F.col("reg_date") <= asof).withColumn("reg_month", F.trunc("reg_date", "month"))
     lo = lo.join(payers, lo["account_id"] == payers["payer"], "left")
 
+    # One entry for each month of the term, without an amount, and one for each month with payments.
+    entry = lambda month, paid: F.struct(month.alias("month"), paid.alias("paid"))
+    last = F.least(F.trunc(asof, "month"), F.trunc(F.date_add("reg_date", F.col("term_days")), "month"))
+    due = F.transform(F.sequence("reg_month", last, F.expr("INTERVAL 1 MONTH")), lambda month: entry(month, F.lit(None).cast("bigint")))
+    paid = F.coalesce("paid_months", F.array().cast("array<struct<month: date, paid: bigint>>"))
+    months = lo.select("reg_date", "reg_month", "price_unlock", "term_days", F.explode(F.concat(due, paid)).alias("x")).select(
+        "reg_date", "reg_month", "price_unlock", "term_days", "x.month", "x.paid")
+
     def due_by(end: F.Column) -> F.Column:
         return due_cents(F.col("price_unlock"), F.col("term_days"), F.col("reg_date"), end)
 
-    def entry(month: F.Column, due: F.Column, paid: F.Column) -> F.Column:
-        return F.struct(month.alias("month"), due.cast(T.DecimalType(38, 0)).alias("due_cents"), paid.cast("bigint").alias("paid"))
-
-    last = F.least(F.trunc(asof, "month"), F.trunc(F.date_add("reg_date", F.col("term_days")), "month"))
-    before = lambda month: F.when(month > F.col("reg_month"), due_by(F.date_sub(month, 1))).otherwise(0)
-    due = F.transform(F.sequence("reg_month", last, F.expr("INTERVAL 1 MONTH")),
-                      lambda month: entry(month, due_by(_month_end(month, as_of)) - before(month), F.lit(0)))
-    paid = F.transform("paid_months", lambda x: entry(F.greatest(F.col("reg_month"), x["month"]), F.lit(0), x["paid"]))
-    entries = lo.select(F.explode(F.when(F.col("payer").isNull(), due).otherwise(F.concat(due, paid))).alias("x"))
-    return entries.groupBy("x.month").agg(F.sum("x.due_cents").alias("due_cents"), F.sum("x.paid").alias("paid"))
+    before = F.when(F.col("month") > F.col("reg_month"), due_by(F.date_sub("month", 1))).otherwise(0)
+    grown = F.when(F.col("paid").isNull(), due_by(_month_end(F.col("month"), as_of)) - before)
+    return months.groupBy(F.greatest("reg_month", "month").alias("month")).agg(
+        F.coalesce(F.sum(grown), F.lit(0)).alias("due_cents"), F.coalesce(F.sum("paid"), F.lit(0)).alias("paid"))
 
 
 def overall_collection_rate(book: LoanBook, as_of: dt.date | None = None,
