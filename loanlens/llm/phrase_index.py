@@ -1,7 +1,9 @@
 """A positional inverted index over documents, searched for benchmark phrases.
 
-The index is a table of segments. A segment covers a few megabytes of consecutive texts:
-its terms, and for each term the sorted positions where it occurs. Documents never leave
+The index is a table of segments. A segment covers some hundred kilobytes of consecutive
+texts: its terms, and for each term the sorted positions where it occurs. Spark writes, reads
+and passes on many rows at once, so a task's memory depends on how large one segment is, not
+on how much text the task is given. Documents never leave
 their segment, so a search needs no shuffle: it starts from a phrase's rarest term, shifts
 that list by the term's place in the phrase, and keeps the starts that the lists of the
 other terms confirm, rarest first.
@@ -26,6 +28,8 @@ from loanlens.session import cut_lineage
 # Words are runs of ASCII letters, digits and all non-ASCII characters, in lower case.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER_ASCII)
 PHRASES_AT_ONCE = 100_000
+SEGMENT_BYTES = 256 << 10  # of text, unless a single text is longer
+ROW_GROUP_BYTES = 8 << 20  # a reader holds a whole row group of segments
 
 SEGMENTS = "segment long, documents array<long>, lengths array<int>, terms array<string>, held array<int>, positions binary"
 MATCHES = "segment long, place int, doc_id long, n_words long, matches array<struct<item_id: string, start: int, length: int>>"
@@ -38,7 +42,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], SEGMENT_BYTES):
                 words, lengths = split_words(part, WORD_BYTES)
                 coded = words.dictionary_encode()
                 number = coded.indices.to_numpy(zero_copy_only=False)
@@ -52,7 +56,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 ], ["segment", "documents", "lengths", "terms", "held", "positions"])
                 done += len(part)
 
-    return cut_lineage(docs.select("doc_id", "text").mapInArrow(segments, SEGMENTS))
+    return cut_lineage(docs.select("doc_id", "text").mapInArrow(segments, SEGMENTS), **{"parquet.block.size": ROW_GROUP_BYTES})
 
 
 def phrase_windows(items: DataFrame, length: int) -> DataFrame:
@@ -83,20 +87,24 @@ class Segment:
         # All lists in one sorted array: the term's number, then the position.
         self.postings = (np.repeat(np.arange(len(self.held)), self.held) << 32) | self.positions
 
-    def search(self, words: pa.Array, sizes: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, words: pa.DictionaryArray, sizes: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
         """The phrases found and where each begins. ``words`` holds all phrases' words one
-        after the other, ``sizes`` their lengths. With ``slop``, each word may stand that
-        many places before or after its own, in the same document."""
-        known = words.dictionary_encode()
-        term = pc.fill_null(pc.index_in(known.dictionary, self.terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)[known.indices.to_numpy()]
+        after the other, ``sizes`` their lengths, none of them 0. With ``slop``, each word may
+        stand that many places before or after its own, in the same document."""
+        term = pc.fill_null(pc.index_in(words.dictionary, self.terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)[words.indices.to_numpy()]
+        if not len(sizes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Few phrases have all their words in a segment, and only those are looked for.
+        likely = np.minimum.reduceat(term, np.cumsum(sizes) - sizes) >= 0
+        term, sizes = term[np.repeat(likely, sizes)], sizes[likely]
         phrase = np.repeat(np.arange(len(sizes)), sizes)
         begin = np.cumsum(sizes) - sizes
-        count = np.where(term >= 0, self.held[term] if len(self.held) else 0, 0)
+        count = self.held[term]
         order = np.lexsort((count, phrase))  # within each phrase the rarest term first
         place, term, count = (np.arange(len(term)) - begin[phrase])[order], term[order], count[order]
 
-        found = np.flatnonzero(count[begin] > 0) if len(sizes) else np.zeros(0, np.int64)  # its rarest term occurs
-        rows = count[begin[found]]
+        found = np.arange(len(sizes))
+        rows = count[begin]
         at = np.repeat(self.first[term[begin[found]]] - (np.cumsum(rows) - rows), rows) + np.arange(rows.sum())
         start, found = self.positions[at].astype(np.int64) - np.repeat(place[begin[found]], rows), np.repeat(found, rows)
         document = np.searchsorted(self.ends, start + place[begin[found]], side="right")
@@ -110,7 +118,7 @@ class Segment:
             next_one = self.postings[np.minimum(at, len(self.postings) - 1)]
             kept = ~more | ((at < len(self.postings)) & (least <= most) & (next_one <= ((term[i] << 32) | np.maximum(most, 0))))
             found, start, low, high = found[kept], start[kept], low[kept], high[kept]
-        return found, np.clip(start, low, high - 1)
+        return np.flatnonzero(likely)[found], np.clip(start, low, high - 1)
 
 
 def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -131,7 +139,7 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = pa.array([x[0] for x in shared.value], pa.string())
             sizes = np.array([len(x[1]) for x in shared.value], dtype=np.int64)
-            words = pa.array([w for x in shared.value for w in x[1]], pa.string())
+            words = pa.array([w for x in shared.value for w in x[1]], pa.string()).dictionary_encode()
             for batch in batches:
                 for row in range(batch.num_rows):
                     segment = Segment({name: batch[name][row] for name in batch.schema.names})

@@ -89,9 +89,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, **options: object) -> DataFrame:
     """Store ``df`` once as a Parquet table in a fresh folder under the shared
-    checkpoint folder and return the stored table.
+    checkpoint folder and return the stored table. ``options`` are the writer's.
 
     Later stages read the stored rows, with column pruning and filter pushdown,
     instead of recomputing the lineage, and a lost executor re-reads files rather
@@ -99,5 +99,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     an uncached DataFrame would run it a second time to write its files."""
     spark = df.sparkSession
     path = stage_path(spark)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -167,6 +167,13 @@ def test_passages_of_random_documents(spark, monkeypatch, at_once):
     assert sorted((r.n_words, r.n_hit, r["items"]) for r in found.collect()) == sorted(expected)
 
 
+def test_index_rows_stay_small_however_much_text_a_task_gets(spark):
+    texts = spark.range(40).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10000), x -> x % (id + 7)), ' ') AS text")
+    rows = phrase_index.build_index(texts.coalesce(1)).selectExpr("lengths", "octet_length(positions) AS bytes").collect()
+    assert sum(len(r.lengths) for r in rows) == 40 and sum(sum(r.lengths) for r in rows) == 400_000
+    assert max(r.bytes for r in rows) < 600_000
+
+
 def test_phrases_nearby(spark):
     index = phrase_index.build_index(frame(spark, ["one x two three", "one two", "three", "one x x x two three"]))
     phrases = spark.createDataFrame([("p", ["one", "two", "three"])], "item_id string, words array<string>")
