@@ -20,30 +20,32 @@ from loanlens.book import LoanBook
 from loanlens.session import cut_lineage, table_exists
 
 
-def split_versions(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(keyed, quarantined, version_counts)`` for one table.
+def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(single, others, conflicting)``: the rows whose id occurs once; the distinct rows of
+    all other ids, null among them, with their number of ``copies``; and the ``id`` of those
+    that differing rows share.
 
-    Distinct rows are counted per id (the distinct shuffle hashes whole rows, so a
-    heavily repeated id is spread before the per-id count, which combines map-side)."""
-    versions = df.where(F.col("id").isNotNull()).distinct()
-    counts = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    clean_ids = counts.where(F.col("versions") == 1).select("id")
-    keyed = versions.join(clean_ids, "id", "left_semi")
-    conflicting = counts.where(F.col("versions") > 1).select(F.col("id").alias("c_id"))
-    quarantined = df.join(conflicting, df["id"] == conflicting["c_id"], "left").where(
-        F.col("id").isNull() | F.col("c_id").isNotNull()).drop("c_id")
-    return keyed, quarantined, counts
+    Repeated ids are found from the ids alone, so only their rows are shuffled whole. Distinct
+    rows are formed first, which spreads an id that very many rows hold."""
+    ids = df.where("id IS NOT NULL").groupBy(F.col("id").alias("repeated_id")).count()
+    repeated = cut_lineage(ids.where("count > 1").select("repeated_id"))
+    single = df.where("id IS NOT NULL").join(repeated, F.col("id") == F.col("repeated_id"), "left_anti")
+    others = df.join(repeated, F.col("id") == F.col("repeated_id"), "left").where("id IS NULL OR repeated_id IS NOT NULL")
+    others = cut_lineage(others.groupBy(df.columns).agg(F.count("*").alias("copies")))
+    conflicting = cut_lineage(others.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id"))
+    return single, others, conflicting
 
 
 def merge_by_id(spark: SparkSession, new: DataFrame, conflicting: DataFrame, path: str) -> DataFrame:
     """Insert rows of ``new`` whose id the keyed table at ``path`` does not hold, and take
     out its rows with an id in ``conflicting``. The
     merged result is checkpointed before the table is replaced, so the write never
-    reads the files it overwrites."""
+    reads the files it overwrites. Ids are compared without their rows, so a rerun, which
+    brings few new ones, shuffles no table whole."""
     if table_exists(spark, path):
         current = spark.read.schema(new.schema).parquet(path).join(conflicting.select("id"), "id", "left_anti").select(new.columns)
-        merged = current.unionByName(new.join(current.select("id"), "id", "left_anti"))
-        merged = cut_lineage(merged)
+        missing = cut_lineage(new.select("id").join(current.select("id"), "id", "left_anti"))
+        merged = cut_lineage(current.unionByName(new.join(missing, "id", "left_semi").select(new.columns)))
     else:
         merged = new
     merged.write.mode("overwrite").parquet(path)
@@ -58,16 +60,19 @@ def dedup_loan_book(book: LoanBook, out: str) -> DataFrame:
     frames = []
     for name in schemas.FACT_TABLES:
         df = book.table(name)
-        keyed, quarantined, counts = split_versions(df)
-        keyed = keyed.select(*df.columns)
-        merge_by_id(spark, keyed, counts.where("versions > 1"), os.path.join(out, "keyed", name))
+        single, others, conflicting = split_repeats(df)
+        keyed = single.unionByName(
+            others.where("id IS NOT NULL").join(conflicting, "id", "left_anti").select(df.columns))
+        merge_by_id(spark, keyed, conflicting, os.path.join(out, "keyed", name))
         qpath = os.path.join(out, "quarantine", name)
-        quarantined.select(F.lit(name).alias("table_name"), *df.columns).write.mode("overwrite").parquet(qpath)
+        quarantined = others.where("id IS NULL").unionByName(others.join(conflicting, "id", "left_semi"))
+        quarantined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+            F.lit(name).alias("table_name"), *df.columns).write.mode("overwrite").parquet(qpath)
         frames.append(spark.range(1).select(
             F.lit(name).alias("table_name"),
             df.agg(F.count(F.lit(1))).scalar().alias("rows_in"),
-            counts.agg(F.count_if(F.col("versions") == 1)).scalar().alias("ids_kept"),
-            counts.agg(F.count_if(F.col("versions") > 1)).scalar().alias("ids_conflicting"),
+            keyed.agg(F.count(F.lit(1))).scalar().alias("ids_kept"),
+            conflicting.agg(F.count(F.lit(1))).scalar().alias("ids_conflicting"),
             spark.read.schema(df.schema).parquet(qpath).agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
         ))
     return reduce(lambda a, b: a.unionByName(b), frames)

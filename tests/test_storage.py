@@ -86,3 +86,18 @@ def test_an_id_that_becomes_conflicting_leaves_the_keyed_table(spark, tmp_path):
     dedup.dedup_loan_book(book_from(spark, rows | {"accounts": rows["accounts"] + [changed]}), str(tmp_path)).collect()
     ids = lambda kind: sorted(r.id for r in spark.read.parquet(str(tmp_path / kind / "accounts")).collect())
     assert (ids("keyed"), ids("quarantine")) == ([2, 3, 4], [1, 1])
+
+
+def test_only_rows_of_repeated_ids_are_compared_whole(spark, tmp_path):
+    rows = tables()
+    first, changed = rows["accounts"][0], (*rows["accounts"][0][:8], 3, *rows["accounts"][0][9:])
+    nameless = (first[0], None, *first[2:])
+    rows["accounts"] += [changed, changed, rows["accounts"][1], nameless, nameless]
+    book = book_from(spark, rows)
+    single, others, conflicting = dedup.split_repeats(book.accounts)
+    assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in single.collect()) == [3, 4] and [r.id for r in conflicting.collect()] == [1]
+    assert sorted((r.id or 0, r.copies) for r in others.collect()) == [(0, 2), (1, 1), (1, 2), (2, 2)]
+    counts = {r.table_name: tuple(r)[1:] for r in dedup.dedup_loan_book(book, str(tmp_path)).collect()}
+    assert counts["accounts"] == (9, 3, 1, 5)
+    assert spark.read.parquet(str(tmp_path / "quarantine" / "accounts")).count() == 5
