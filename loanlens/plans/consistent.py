@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.book import LoanBook
+from loanlens.plans.dedup import split_repeats
 from loanlens.session import cut_lineage
 from loanlens.sources.store import read_stored, write_table
 
@@ -59,11 +60,11 @@ def consistent_loan_book(book: LoanBook, out: str) -> DataFrame:
 def _judged(table: DataFrame, links: list[tuple[str, DataFrame]]) -> DataFrame:
     """The distinct rows with their number of ``copies`` and the ``reason`` to leave them out.
 
-    Distinct rows and shared ids are stored before they are joined: a join of stored tables
-    can be split where one key holds very many rows."""
-    rows = cut_lineage(table.groupBy(table.columns).agg(F.count("*").alias("copies")))
-    shared = cut_lineage(rows.where("id IS NOT NULL").groupBy(F.col("id").alias("shared_id")).count().where("count > 1"))
-    judged = rows.join(shared.select("shared_id"), F.col("id") == F.col("shared_id"), "left")
+    Most ids occur once, so their rows are taken as they are and only those of repeated ids are
+    compared whole."""
+    single, others, conflicting = split_repeats(table)
+    rows = single.withColumn("copies", F.lit(1).cast("bigint")).unionByName(others)
+    judged = rows.join(conflicting.withColumnRenamed("id", "shared_id"), F.col("id") == F.col("shared_id"), "left")
     linked = F.lit(True)
     for key, parents in links:
         found = f"{key}_found"

@@ -10,7 +10,8 @@ from golden import golden_book
 from loanlens import schemas
 from loanlens.book import LoanBook
 from loanlens.operators import cashflow
-from loanlens.plans import consistent
+from loanlens.plans import consistent, dedup
+from loanlens.session import cut_lineage
 from loanlens.sources import delimited, store
 
 
@@ -59,3 +60,17 @@ def test_consistent_book_keeps_all_of_its_own_rows(spark, tmp_path):
     again = consistent.consistent_loan_book(store.stored_book(spark, str(tmp_path / "once" / "tables")), str(tmp_path / "twice"))
     rows = again.collect()
     assert len(rows) == len(schemas.TABLES) and all(r.rows_in == r.kept for r in rows)
+
+
+def test_judging_a_table_without_repeats_stores_no_copy_of_it(spark, monkeypatch):
+    stored = []
+
+    def count_and_store(rows):
+        stored.append(rows.count())
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(consistent, "cut_lineage", count_and_store)
+    monkeypatch.setattr(dedup, "cut_lineage", count_and_store)
+    table = golden_book(spark).receipts
+    assert consistent._judged(table, []).where("reason IS NULL AND copies = 1").count() == table.count()
+    assert sum(stored) == 0
