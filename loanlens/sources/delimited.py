@@ -50,9 +50,10 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_text_export(df: DataFrame, path: str) -> None:
-    """Write a table as comma-separated text with a header; nulls as empty fields."""
+    """Write a table as comma-separated text with a header; nulls as empty fields. Files are
+    compressed, since text takes several times the room of the stored tables."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option(
-        "maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+        "maxRecordsPerFile", ROWS_PER_FILE).csv(path, compression="gzip")
 
 
 def read_text_export(spark: SparkSession, name: str, path: str) -> DataFrame:

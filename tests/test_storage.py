@@ -2,11 +2,15 @@
 deduplication; reruns replace instead of appending."""
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from golden import book_from, tables
 from loanlens.plans import dedup
+from loanlens.schemas import RECEIPTS
 from loanlens.sources import delimited, store
 
 D = dt.datetime
@@ -101,3 +105,12 @@ def test_only_rows_of_repeated_ids_are_compared_whole(spark, tmp_path):
     counts = {r.table_name: tuple(r)[1:] for r in dedup.dedup_loan_book(book, str(tmp_path)).collect()}
     assert counts["accounts"] == (9, 3, 1, 5)
     assert spark.read.parquet(str(tmp_path / "quarantine" / "accounts")).count() == 5
+
+
+def test_text_exports_are_stored_compressed(spark, tmp_path):
+    table = book_from(spark, tables()).receipts.crossJoin(spark.range(1000)).drop("id").withColumn("id", F.lit(1).cast("bigint")).select(RECEIPTS.names)
+    delimited.write_text_export(table, str(tmp_path / "text"))
+    files = [f for f in (tmp_path / "text").iterdir() if f.name.startswith("part-")]
+    text = sum(len(gzip.decompress(f.read_bytes())) for f in files)
+    assert sum(f.stat().st_size for f in files) * 4 < text
+    assert delimited.read_text_export(spark, "receipts", str(tmp_path / "text")).count() == table.count()
